@@ -11,3 +11,18 @@ from ``data_dir``.
 """
 
 __all__ = ["sources", "operators", "functions", "plans", "streaming"]
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers that run pandas UDFs do not
+    need the package installed (on a cluster it can still be shipped with ``--py-files``)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_with_tasks()

@@ -32,13 +32,15 @@ def ancestor_closure(nodes: DataFrame, keys: list[str], id_col: str = "id", pare
                .checkpoint())
     m = 1
     for _ in range(max_rounds):
-        frontier = closure.filter(F.col("distance") == m)
-        new = (frontier.alias("f")
-               .join(closure.alias("c"), [F.col(f"f.{k}") == F.col(f"c.{k}") for k in keys]
-                     + [F.col("f.ancestor") == F.col("c.id")])
-               .select(*[F.col(f"f.{k}") for k in keys], F.col("f.id").alias("id"),
-                       F.col("c.ancestor").alias("ancestor"),
-                       (F.col("f.distance") + F.col("c.distance")).alias("distance"))
+        frontier = closure.filter(F.col("distance") == m).select(
+            *[F.col(k).alias(f"_f_{k}") for k in keys], F.col("id").alias("_f_id"),
+            F.col("ancestor").alias("_mid"), F.col("distance").alias("_d1"))
+        known = closure.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("id").alias("_c_id"),
+                               F.col("ancestor").alias("_c_anc"), F.col("distance").alias("_d2"))
+        cond = [F.col(f"_f_{k}") == F.col(f"_c_{k}") for k in keys] + [F.col("_mid") == F.col("_c_id")]
+        new = (frontier.join(known, cond)
+               .select(*[F.col(f"_f_{k}").alias(k) for k in keys], F.col("_f_id").alias("id"),
+                       F.col("_c_anc").alias("ancestor"), (F.col("_d1") + F.col("_d2")).alias("distance"))
                .checkpoint())
         if new.isEmpty():
             return closure

@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -32,8 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which needs a folder that
-    every executor can reach. The folder is read from the session; callers that run without a
-    cluster setting (tests) must set one before calling.
+    every executor can reach. The folder is read from the session; on a cluster it must be set,
+    while a local-mode session without the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +42,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+        # In local mode the driver's disk is the only disk, so a fresh folder there is shared.
+        import tempfile
+        configured = tempfile.mkdtemp(prefix="spantrail-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
