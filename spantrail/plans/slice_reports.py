@@ -425,3 +425,56 @@ def structured_slice_query(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "median_dur": ("median", "dur"),
                                  "weighted_mean_depth": ("duration_weighted_mean", "depth")})
     return run_query(_context(spark, data_dir), spec)
+
+
+# Flattening ---------------------------------------------------------------------------------
+
+def flatten_slices(slices: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each moment of a track owned by its deepest slice, with gap rows between top-level slices.
+
+    ``slices`` must have an ``end`` (open slices already closed); ``windows`` has ``trace_id,
+    start, end_w``. Slices starting before the window are dropped with their descendants, and
+    slices are cut at the window end. A start hands ownership to the slice and an end hands it
+    back to the parent; at equal times ends apply before starts, deepest end first and shallowest
+    start first, so the last event at a time decides the owner from then on.
+    """
+    s = slices.join(windows, "trace_id")
+    w_root = Window.partitionBy(*TRACK).orderBy("ts", "slice_seq")
+    s = s.withColumn("root_seq", F.last(F.when(F.col("depth") == 0, F.col("slice_seq")), ignorenulls=True)
+                     .over(w_root.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # A root that begins before the window takes its whole subtree with it.
+    s = s.withColumn("_root_ts", F.last(F.when(F.col("depth") == 0, F.col("ts")), ignorenulls=True)
+                     .over(w_root.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    s = (s.filter((F.col("_root_ts") >= F.col("start")) & (F.col("ts") < F.col("end_w")))
+         .withColumn("end", F.least("end", "end_w")).filter(F.col("end") > F.col("ts")))
+    owner = F.struct(F.col("slice_seq").alias("seq"), F.col("root_seq").alias("root"))
+    parent = F.struct(F.col("parent_seq").alias("seq"), F.col("root_seq").alias("root"))
+    no_owner = F.struct(F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("root"))
+    ev = s.select(*TRACK, F.explode(F.array(
+        F.struct(F.col("ts").alias("t"), F.lit(1).alias("kind"), F.col("depth").alias("o"), owner.alias("owner")),
+        F.struct(F.col("end").alias("t"), F.lit(0).alias("kind"), (-F.col("depth")).alias("o"),
+                 F.when(F.col("depth") > 0, parent).otherwise(no_owner).alias("owner")))).alias("e")).select(
+        *TRACK, "e.*")
+    per_t = (ev.repartition(*TRACK).groupBy(*TRACK, "t")
+             .agg(F.max_by("owner", F.struct("kind", "o")).alias("owner")))
+    w = Window.partitionBy(*TRACK).orderBy("t")
+    pieces = per_t.select(*TRACK, F.col("t").alias("ts"), F.lead("t").over(w).alias("_next"), "owner").filter(
+        F.col("_next").isNotNull() & (F.col("_next") > F.col("ts")))
+    # Merge consecutive pieces with the same owner into one run.
+    changed = ~F.lag("owner").over(w.orderBy("ts")).eqNullSafe(F.col("owner"))
+    runs = (pieces.withColumn("_chg", F.coalesce(changed, F.lit(True)).cast("int"))
+            .withColumn("_run", F.sum("_chg").over(Window.partitionBy(*TRACK).orderBy("ts")
+                                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    out = runs.groupBy(*TRACK, "_run").agg(F.min("ts").alias("ts"), F.max("_next").alias("_end"),
+                                           F.first("owner").alias("owner"))
+    return out.select(*TRACK, "ts", (F.col("_end") - F.col("ts")).alias("dur"),
+                      F.col("owner.seq").alias("slice_seq"), F.col("owner.root").alias("root_seq"))
+
+
+def flat_slice_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each thread's nested slices flattened so the innermost slice owns every moment."""
+    c, s = _slices(spark, data_dir)
+    bounds = trace_bounds(c)
+    closed = close_open(s, bounds)
+    windows = bounds.select("trace_id", F.col("start_ts").alias("start"), F.col("end_ts").alias("end_w"))
+    return flatten_slices(closed, windows)
