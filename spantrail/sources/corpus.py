@@ -47,15 +47,19 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of table ``name`` inside a corpus folder (a Parquet file or a folder of part files)."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a corpus folder: ``<name>.parquet`` (a file or a folder of part
+    files), or else every ``<name>*.parquet`` file, as chunked uploads are laid out."""
     single = os.path.join(data_dir, f"{name}.parquet")
-    return single
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(single)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return single
+    return os.path.join(data_dir, f"{name}*.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one corpus table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 class Corpus:
