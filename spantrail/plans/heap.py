@@ -11,6 +11,8 @@ path doubling.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -240,3 +242,161 @@ def heap_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     # The per-dump graph pass feeds several joins; it is materialized once in the checkpoint folder.
     checkpoint_dir(spark)
     return class_stats(c.heap_objects, analyse_graph(c.heap_objects, c.heap_refs).checkpoint())
+
+
+# Ordered traversals ------------------------------------------------------------------------
+
+def ordered_edges(objects: DataFrame, refs: DataFrame) -> DataFrame:
+    """Strong edges of each dump with ``edge_order``: references are followed in the order of
+    their field name, then target id, which is stable across runs."""
+    obj = objects.select("object_id", *DUMP)
+    r = refs.filter(F.col("owned_id").isNotNull() & (F.col("field_name") != WEAK_REFERENT_FIELD)) \
+        .groupBy("owner_id", "owned_id").agg(F.min("field_name").alias("field_name"))
+    owner = obj.select(F.col("object_id").alias("owner_id"), *[F.col(k).alias(f"o_{k}") for k in DUMP])
+    owned = obj.select(F.col("object_id").alias("owned_id"), *[F.col(k).alias(f"t_{k}") for k in DUMP])
+    e = r.join(owner, "owner_id").join(owned, "owned_id")
+    same = reduce(lambda a, b: a & b, [F.col(f"o_{k}") == F.col(f"t_{k}") for k in DUMP])
+    return e.filter(same).select(*[F.col(f"o_{k}").alias(k) for k in DUMP], "owner_id", "owned_id", "field_name")
+
+
+TRAVERSAL_SCHEMA = "object_id long, trace_id long, preorder long, dfs_parent long, level int, path_bytes long"
+
+
+def _traverse_dump(objs: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Depth-first preorder from the roots (by id) following edges in order, and the heaviest
+    root-to-object byte total along breadth-first levels."""
+    ids = objs["object_id"].tolist()
+    size = dict(zip(ids, objs["self_size"].tolist()))
+    edges = edges.sort_values(["owner_id", "field_name", "owned_id"])
+    succ: dict[int, list[int]] = {}
+    for a, b in zip(edges["owner_id"].tolist(), edges["owned_id"].tolist()):
+        succ.setdefault(a, []).append(b)
+    roots = sorted(o for o, r in zip(ids, objs["is_root"].tolist()) if r)
+    order: dict[int, int] = {}
+    parent: dict[int, int | None] = {}
+    for r in roots:
+        if r in order:
+            continue
+        order[r] = len(order)
+        parent[r] = None
+        stack = [(r, iter(succ.get(r, [])))]
+        while stack:
+            node, it = stack[-1]
+            nxt = next(it, None)
+            if nxt is None:
+                stack.pop()
+            elif nxt not in order:
+                order[nxt] = len(order)
+                parent[nxt] = node
+                stack.append((nxt, iter(succ.get(nxt, []))))
+    level = {r: 0 for r in roots}
+    value = {r: size[r] for r in roots}
+    frontier = roots
+    depth = 0
+    while frontier:
+        depth += 1
+        nxt_vals: dict[int, int] = {}
+        for u in frontier:
+            for v in succ.get(u, []):
+                if v not in level or level[v] == depth:
+                    cand = value[u] + size[v]
+                    if cand > nxt_vals.get(v, -1):
+                        nxt_vals[v] = cand
+        for v, val in nxt_vals.items():
+            level[v] = depth
+            value[v] = val
+        frontier = list(nxt_vals)
+    return pd.DataFrame({
+        "object_id": ids, "trace_id": objs["trace_id"].tolist(),
+        "preorder": pd.array([order.get(o) for o in ids], dtype="Int64"),
+        "dfs_parent": pd.array([parent.get(o) for o in ids], dtype="Int64"),
+        "level": pd.array([level.get(o) for o in ids], dtype="Int32"),
+        "path_bytes": pd.array([value.get(o) for o in ids], dtype="Int64")})
+
+
+def traverse(objects: DataFrame, refs: DataFrame) -> DataFrame:
+    objs = objects.select(*DUMP, "object_id", "self_size", F.col("root_type").isNotNull().alias("is_root"))
+    return (objs.groupBy(*DUMP).cogroup(ordered_edges(objects, refs).groupBy(*DUMP))
+            .applyInPandas(_traverse_dump, TRAVERSAL_SCHEMA))
+
+
+def heap_dfs_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-first reachability from GC roots: preorder position and the parent that first
+    reached each object, following references in field order."""
+    c = Corpus(spark, data_dir)
+    return traverse(c.heap_objects, c.heap_refs).select("object_id", "trace_id", "preorder", "dfs_parent")
+
+
+def heap_path_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes propagated along references level by level from the roots: each object's value is
+    its own size plus the largest value among its predecessors on the previous level."""
+    c = Corpus(spark, data_dir)
+    return traverse(c.heap_objects, c.heap_refs).filter(F.col("level").isNotNull()).select(
+        "object_id", "trace_id", "level", "path_bytes")
+
+
+BOUNDED_SCHEMA = "trace_id long, root_id long, object_id long, parent_id long, cumulative_bytes long"
+
+
+def _bounded_dump(budget: int):
+    def run(objs: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        size = dict(zip(objs["object_id"].tolist(), objs["self_size"].tolist()))
+        trace = int(objs["trace_id"].iloc[0]) if len(objs) else None
+        edges = edges.sort_values(["owner_id", "field_name", "owned_id"])
+        succ: dict[int, list[int]] = {}
+        for a, b in zip(edges["owner_id"].tolist(), edges["owned_id"].tolist()):
+            succ.setdefault(a, []).append(b)
+        rows = []
+        for r in sorted(o for o, f in zip(objs["object_id"].tolist(), objs["is_root"].tolist()) if f):
+            # Depth-first in edge order; the object that crosses the budget is kept, then the search stops.
+            seen = {r}
+            total = size[r]
+            rows.append((trace, r, r, None, total))
+            stack = [(r, iter(succ.get(r, [])))]
+            while stack and total < budget:
+                node, it = stack[-1]
+                nxt = next(it, None)
+                if nxt is None:
+                    stack.pop()
+                elif nxt not in seen:
+                    seen.add(nxt)
+                    total += size.get(nxt, 0)
+                    rows.append((trace, r, nxt, node, total))
+                    stack.append((nxt, iter(succ.get(nxt, []))))
+        return pd.DataFrame(rows, columns=["trace_id", "root_id", "object_id", "parent_id", "cumulative_bytes"])
+    return run
+
+
+def heap_graph_bounded_search(spark: SparkSession, data_dir: str, budget: int = 65_536) -> DataFrame:
+    """From each GC root, the objects a depth-first search in field order reaches before their
+    summed size reaches ``budget`` bytes (the object that crosses it included)."""
+    c = Corpus(spark, data_dir)
+    objs = c.heap_objects.select(*DUMP, "object_id", "self_size", F.col("root_type").isNotNull().alias("is_root"))
+    return (objs.groupBy(*DUMP).cogroup(ordered_edges(c.heap_objects, c.heap_refs).groupBy(*DUMP))
+            .applyInPandas(_bounded_dump(budget), BOUNDED_SCHEMA))
+
+
+def class_tree(objects: DataFrame, graph: DataFrame) -> DataFrame:
+    """Dominator tree merged by class path: each reachable object's path of classes from the
+    root down its dominator chain, with consecutive repeats of one class collapsed."""
+    nodes, cl = dominator_tree(graph)
+    cls = objects.select(F.col("object_id").alias("id"), "class_name", "self_size", *DUMP)
+    anc = (with_self(cl, nodes, ["trace_id"])
+           .join(cls.select(F.col("id").alias("ancestor"), F.col("class_name").alias("a_cls")), "ancestor"))
+    paths = anc.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("distance")).alias("o"), F.col("a_cls").alias("c")))).alias("_p"))
+    classes = F.transform("_p", lambda x: x["c"])
+    collapsed = F.filter(classes, lambda x, i: F.when(i == 0, F.lit(True)).otherwise(x != F.element_at(classes, i)))
+    p = paths.select("id", collapsed.alias("class_path")).join(cls, "id")
+    stats = dominator_stats(objects, graph).select(F.col("object_id").alias("id"), "retained_size")
+    return (p.join(stats, "id").groupBy(*DUMP, "class_path").agg(
+        F.count(F.lit(1)).alias("n_objects"), F.sum("self_size").alias("self_size"),
+        F.sum("retained_size").alias("retained_size"))
+        .withColumn("depth", (F.size("class_path") - 1).cast("int")))
+
+
+def heap_class_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominator tree of each heap dump merged by class path, runs of one class collapsed."""
+    c = Corpus(spark, data_dir)
+    checkpoint_dir(spark)
+    return class_tree(c.heap_objects, analyse_graph(c.heap_objects, c.heap_refs).checkpoint())
