@@ -305,22 +305,35 @@ def span_left_join(left: DataFrame, right: DataFrame, keys: list[str], left_id:
 
     ``left`` has ``keys, left_id, ts, end``; ``right`` has ``keys, ts, end, value`` and must not
     overlap itself within a key. Returns ``keys, left_id, ts, end, value`` with ``value`` null on
-    the pieces no right interval covers.
+    the pieces no right interval covers. Each left interval also contributes a zero-length
+    marker at its start, so the uncovered pieces (including wholly uncovered intervals) come
+    from one window pass over covered pieces and markers, with no anti-join.
     """
-    covered = interval_join(left, right, keys)
-    covered = covered.select(*keys, left_id, F.col("ts").alias("_lts"), F.col("end").alias("_lend"),
-                             F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"), value)
-    w = Window.partitionBy(*keys, left_id).orderBy("ts")
-    gaps_before = (covered.withColumn("_prev_end", F.lag("end").over(w))
-                   .withColumn("_next_ts", F.lead("ts").over(w)))
-    head = gaps_before.select(*keys, left_id, F.coalesce("_prev_end", "_lts").alias("ts"), F.col("ts").alias("end"))
-    tail = gaps_before.filter(F.col("_next_ts").isNull()).select(*keys, left_id, F.col("end").alias("ts"),
-                                                                 F.col("_lend").alias("end"))
-    untouched = left.join(covered.select(*keys, left_id).distinct(), [*keys, left_id], "left_anti").select(
-        *keys, left_id, "ts", "end")
-    gaps = head.unionByName(tail).unionByName(untouched).filter(F.col("end") > F.col("ts")).withColumn(
-        value, F.lit(None).cast(right.schema[value].dataType))
-    return covered.select(*keys, left_id, "ts", "end", value).unionByName(gaps)
+    covered = interval_join(left, right, keys).select(
+        *keys, left_id, F.col("ts").alias("_lts"), F.col("end").alias("_lend"), F.col("ov_ts").alias("ts"),
+        F.col("ov_end").alias("end"), value, F.lit(False).alias("_marker"))
+    markers = left.select(*keys, left_id, F.col("ts").alias("_lts"), F.col("end").alias("_lend"),
+                          F.col("ts").alias("ts"), F.col("ts").alias("end"),
+                          F.lit(None).cast(right.schema[value].dataType).alias(value), F.lit(True).alias("_marker"))
+    allp = covered.unionByName(markers)
+    w = Window.partitionBy(*keys, left_id).orderBy("ts", F.col("_marker").desc(), "end")
+    prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    max_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_last = F.lead("ts").over(w).isNull()
+    g = allp.select(*keys, left_id, "ts", "end", value, "_marker", "_lend", prev_end.alias("_prev"),
+                    max_end.alias("_max"), is_last.alias("_is_last"))
+    vtype = right.schema[value].dataType
+    piece = F.struct(F.col("ts").alias("ts"), F.col("end").alias("end"), F.col(value).alias("v"))
+    # Each row yields the gap before it, itself (unless a marker) and, for the last row, the tail.
+    rows = F.array(
+        F.when(~F.col("_marker") & (F.col("_prev") < F.col("ts")),
+               F.struct(F.col("_prev").alias("ts"), F.col("ts").alias("end"), F.lit(None).cast(vtype).alias("v"))),
+        F.when(~F.col("_marker"), piece),
+        F.when(F.col("_is_last") & (F.col("_max") < F.col("_lend")),
+               F.struct(F.col("_max").alias("ts"), F.col("_lend").alias("end"), F.lit(None).cast(vtype).alias("v"))))
+    out = g.select(*keys, left_id, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_p"))
+    return out.select(*keys, left_id, F.col("_p.ts").alias("ts"), F.col("_p.end").alias("end"),
+                      F.col("_p.v").alias(value))
 
 
 def thread_slice_state_spans(spark: SparkSession, data_dir: str) -> DataFrame:
