@@ -375,3 +375,28 @@ def rss_max_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("rss") * F.col("dur")).alias("_w"), F.sum("dur").alias("_d"))
     return g.select("trace_id", "pid", "min_rss", "max_rss", "max_growth",
                     F.when(F.col("_d") > 0, F.col("_w") / F.col("_d")).alias("mean_rss"))
+
+
+# Validated counter samples as SQL over ``counter_samples``.
+COUNTER_IMPORT_SQL = """
+SELECT trace_id, name, cpu, pid, ts, value, count(*) AS n_repeats
+FROM counter_samples
+WHERE value IS NOT NULL AND NOT isnan(value) AND NOT (name LIKE 'mem.%' AND value < 0)
+GROUP BY trace_id, name, cpu, pid, ts, value
+"""
+
+# Rail power per interval as SQL over ``counter_samples``.
+POWER_RAIL_SQL = """
+WITH good AS (
+  SELECT trace_id, name, ts, max(value) AS value FROM counter_samples
+  WHERE name LIKE 'power.rails.%' AND value IS NOT NULL AND NOT isnan(value)
+  GROUP BY trace_id, name, ts),
+iv AS (
+  SELECT trace_id, substr(name, 13) AS rail, ts,
+         lead(ts) OVER (PARTITION BY trace_id, name ORDER BY ts) - ts AS dur,
+         lead(value) OVER (PARTITION BY trace_id, name ORDER BY ts) - value AS energy_uws
+  FROM good)
+SELECT trace_id, rail, ts, dur, energy_uws, 1e6 * energy_uws / dur AS power_mw,
+       1e6 * sum(energy_uws) OVER (PARTITION BY trace_id, rail) / sum(dur) OVER (PARTITION BY trace_id, rail) AS mean_mw
+FROM iv WHERE dur IS NOT NULL
+"""

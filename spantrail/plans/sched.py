@@ -269,3 +269,17 @@ def cpu_utilization_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     return utilization(sched_runs(c.sched_events), trace_bounds(c))
 
+
+
+# Per-CPU runs as SQL over ``sched_events``; ties broken as in ``sched_runs``.
+SCHED_RUNS_SQL = """
+WITH sw AS (SELECT DISTINCT * FROM sched_events WHERE event = 'sched_switch'),
+o AS (
+  SELECT *, lead(ts) OVER w AS nts, lead(prev_state) OVER w AS nstate, lead(prev_pid) OVER w AS nprev
+  FROM sw
+  WINDOW w AS (PARTITION BY trace_id, cpu ORDER BY ts, prev_pid NULLS FIRST, next_pid NULLS FIRST,
+               prev_state NULLS FIRST, next_prio NULLS FIRST))
+SELECT trace_id, cpu, ts, coalesce(nts - ts, -1) AS dur, next_pid AS tid, next_comm AS comm,
+       next_prio AS priority, nstate AS end_state, CASE WHEN nts IS NOT NULL THEN nprev <> next_pid END AS chain_break
+FROM o
+"""
