@@ -24,8 +24,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spantrail.session import materialize
+
 DEFAULT_BIN_NS = 1_000_000_000
 DEFAULT_CHUNK_NS = 60_000_000_000
+# Bin number no interval can fall in; rows in it mark the left intervals of a join.
+MARKER_BIN = -(2 ** 62)
 
 
 def explode_bins(df: DataFrame, start: str, end: str, width: int, out: str = "_bin") -> DataFrame:
@@ -38,40 +42,59 @@ def explode_bins(df: DataFrame, start: str, end: str, width: int, out: str = "_b
 
 def interval_join(left: DataFrame, right: DataFrame, keys: list[str],
                   left_span: tuple[str, str] = ("ts", "end"), right_span: tuple[str, str] = ("ts", "end"),
-                  bin_ns: int = DEFAULT_BIN_NS) -> DataFrame:
+                  bin_ns: int = DEFAULT_BIN_NS, left_markers: bool = False) -> DataFrame:
     """All pairs of overlapping intervals with equal ``keys`` (inner join).
 
     The right side's span columns are renamed ``r_<name>``; other columns of both sides are kept
     and must not clash except on ``keys``. The result adds ``ov_ts`` and ``ov_end``, the
     intersection. Pairs overlap when they share positive length.
+
+    With ``left_markers`` every left interval also yields one row with null right columns and
+    ``_marker`` true, from the same pass over the left side (a bin no right row can have, joined
+    with a left outer join), so callers that need every left interval do not read it twice.
     """
     ls, le = left_span
     rs, re = right_span
     right = right.withColumnRenamed(rs, f"r_{rs}").withColumnRenamed(re, f"r_{re}")
-    lb = explode_bins(left, ls, le, bin_ns, "_bin")
+    if left_markers:
+        first = F.floor(F.col(ls) / F.lit(bin_ns)).cast("bigint")
+        last = F.floor(F.greatest(F.col(le) - 1, F.col(ls)) / F.lit(bin_ns)).cast("bigint")
+        lb = left.withColumn("_bin", F.explode(F.concat(F.array(F.lit(MARKER_BIN)), F.sequence(first, last))))
+    else:
+        lb = explode_bins(left, ls, le, bin_ns, "_bin")
     rb = explode_bins(right, f"r_{rs}", f"r_{re}", bin_ns, "_bin")
     cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys] + [F.col("l._bin") == F.col("r._bin")]
     ov_ts = F.greatest(F.col(f"l.{ls}"), F.col(f"r.r_{rs}"))
     ov_end = F.least(F.col(f"l.{le}"), F.col(f"r.r_{re}"))
     owner_bin = F.floor(ov_ts / F.lit(bin_ns)).cast("bigint") == F.col("l._bin")
-    joined = lb.alias("l").join(rb.alias("r"), reduce(lambda a, b: a & b, cond) & (ov_ts < ov_end) & owner_bin)
+    on = reduce(lambda a, b: a & b, cond) & (ov_ts < ov_end) & owner_bin
     rcols = [c for c in right.columns if c not in keys]
-    return joined.select(*[F.col(f"l.{c}") for c in left.columns], *[F.col(f"r.{c}") for c in rcols],
-                         ov_ts.alias("ov_ts"), ov_end.alias("ov_end"))
+    if not left_markers:
+        joined = lb.alias("l").join(rb.alias("r"), on)
+        return joined.select(*[F.col(f"l.{c}") for c in left.columns], *[F.col(f"r.{c}") for c in rcols],
+                             ov_ts.alias("ov_ts"), ov_end.alias("ov_end"))
+    joined = lb.alias("l").join(rb.alias("r"), on, "left")
+    marker = F.col("l._bin") == F.lit(MARKER_BIN)
+    return (joined.filter(marker | F.col(f"r.r_{rs}").isNotNull())
+            .select(*[F.col(f"l.{c}") for c in left.columns], *[F.col(f"r.{c}") for c in rcols],
+                    F.when(~marker, ov_ts).alias("ov_ts"), F.when(~marker, ov_end).alias("ov_end"),
+                    marker.alias("_marker")))
 
 
 def point_in_interval(points: DataFrame, intervals: DataFrame, keys: list[str], point_ts: str = "ts",
                       span: tuple[str, str] = ("ts", "end"), bin_ns: int = DEFAULT_BIN_NS,
-                      closed_end: bool = False) -> DataFrame:
+                      closed_end: bool = False, how: str = "inner") -> DataFrame:
     """Pairs of a point and an interval with equal keys and ``start <= t < end`` (``<=`` with
-    ``closed_end``). Points are not exploded: each lands in one bin; intervals are exploded."""
+    ``closed_end``). Points are not exploded: each lands in one bin; intervals are exploded.
+    ``how="left"`` keeps each unmatched point once, with null interval columns."""
     s, e = span
     ib = explode_bins(intervals, s, e, bin_ns, "_bin")
     pb = points.withColumn("_bin", F.floor(F.col(point_ts) / F.lit(bin_ns)).cast("bigint"))
     cond = [F.col(f"p.{k}") == F.col(f"i.{k}") for k in keys] + [F.col("p._bin") == F.col("i._bin")]
     inside = (F.col(f"i.{s}") <= F.col(f"p.{point_ts}")) & (
         (F.col(f"p.{point_ts}") <= F.col(f"i.{e}")) if closed_end else (F.col(f"p.{point_ts}") < F.col(f"i.{e}")))
-    return pb.alias("p").join(ib.alias("i"), reduce(lambda a, b: a & b, cond) & inside, "inner")
+    # Each point lies in exactly one bin, so a left join keeps every point once when unmatched.
+    return pb.alias("p").join(ib.alias("i"), reduce(lambda a, b: a & b, cond) & inside, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -98,7 +121,8 @@ def chunked_running_sum(df: DataFrame, keys: list[str], ts: str, values: list[st
     values = [values] if isinstance(values, str) else list(values)
     outs = [outs] if isinstance(outs, str) else list(outs)
     order = order or []
-    d = df.withColumn("_chunk", F.floor(F.col(ts) / F.lit(chunk_ns)).cast("bigint"))
+    # The rows feed both the per-chunk totals and the in-chunk windows; written once.
+    d = materialize(df.withColumn("_chunk", F.floor(F.col(ts) / F.lit(chunk_ns)).cast("bigint")))
     totals = d.groupBy(*keys, "_chunk").agg(*[F.sum(v).alias(f"_ctot{i}") for i, v in enumerate(values)])
     w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_chunk", *[F.coalesce(F.sum(f"_ctot{i}").over(w_chunks), F.lit(0)).alias(f"_off{i}")

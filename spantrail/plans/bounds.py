@@ -2,8 +2,8 @@
 
 Bounds close open intervals (a last counter value, a thread state never left) and anchor
 fixed-width buckets. They are a per-trace aggregate, so the result has one small row per trace;
-joins against it are left to adaptive execution, which broadcasts it when its measured size is
-small and shuffles otherwise.
+it is materialized once per job, and joins against it are left to adaptive execution, which
+broadcasts it when its measured size is small and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spantrail.session import materialize
 from spantrail.sources.corpus import Corpus
 
 
@@ -24,8 +25,10 @@ def trace_bounds(corpus: Corpus) -> DataFrame:
     sched = corpus.sched_events.select("trace_id", F.col("ts").alias("lo"), F.col("ts").alias("hi"))
     ctr = corpus.counter_samples.select("trace_id", F.col("ts").alias("lo"), F.col("ts").alias("hi"))
     parts = [df.groupBy("trace_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")) for df in (ev, sched, ctr)]
-    return (reduce(lambda a, b: a.unionByName(b), parts)
-            .groupBy("trace_id").agg(F.min("lo").alias("start_ts"), F.max("hi").alias("end_ts")))
+    bounds = (reduce(lambda a, b: a.unionByName(b), parts)
+              .groupBy("trace_id").agg(F.min("lo").alias("start_ts"), F.max("hi").alias("end_ts")))
+    # One small row per trace, used by many joins of one job: computed once.
+    return materialize(bounds)
 
 
 def close_open(df: DataFrame, bounds: DataFrame, ts: str = "ts", dur: str = "dur", end: str = "end") -> DataFrame:

@@ -31,6 +31,12 @@ STATE_LABELS = {
 }
 
 
+SWITCH_FIELDS = ["trace_id", "ts", "cpu", "prev_comm", "prev_pid", "prev_prio", "prev_state", "next_comm",
+                 "next_pid", "next_prio"]
+TRANSITION_FIELDS = ["trace_id", "ts", "cpu", "event", "common_pid", "prev_pid", "prev_state", "next_pid",
+                     "target_pid", "in_irq"]
+
+
 def sched_runs(sched_events: DataFrame) -> DataFrame:
     """One row per context switch: the run of ``next_pid`` on that CPU until the next switch.
 
@@ -38,7 +44,8 @@ def sched_runs(sched_events: DataFrame) -> DataFrame:
     of a CPU has ``dur = -1`` and null ``end_state``/``chain_break``. ``chain_break`` is true when
     the switch ending a run names a different outgoing thread (switch records were lost).
     """
-    sw = (sched_events.filter(F.col("event") == "sched_switch")
+    # Only the switch fields are read; copies of a record agree on all of them.
+    sw = (sched_events.filter(F.col("event") == "sched_switch").select(*SWITCH_FIELDS)
           .repartition("trace_id", "cpu").dropDuplicates())
     w = Window.partitionBy("trace_id", "cpu").orderBy("ts", "prev_pid", "next_pid", "prev_state", "next_prio")
     nxt_ts = F.lead("ts").over(w)
@@ -58,7 +65,8 @@ def thread_states(sched_events: DataFrame) -> DataFrame:
     wakeup starts R unless the thread is already Running or runnable. A state lasts until the
     next accepted transition; the last one is open (``dur = -1``). Thread 0 (idle) is left out.
     """
-    ev = sched_events.filter(F.col("event").isin("sched_switch", "sched_waking", "sched_wakeup_new"))
+    ev = (sched_events.filter(F.col("event").isin("sched_switch", "sched_waking", "sched_wakeup_new"))
+          .select(*TRANSITION_FIELDS))
     sw = F.col("event") == "sched_switch"
     out_t = F.struct(F.col("prev_pid").alias("tid"), F.lit(0).alias("kind"), F.col("prev_state").alias("state"),
                      F.lit(None).cast("int").alias("cpu"), F.lit(None).cast("bigint").alias("waker_tid"),
@@ -176,16 +184,20 @@ def runnable_thread_count(spark: SparkSession, data_dir: str) -> DataFrame:
     st = close_open(thread_states(c.sched_events), bounds)
     runs = close_open(sched_runs(c.sched_events).filter(F.col("tid") != 0), bounds)
 
-    def deltas(df, which):
-        return df.select("trace_id", F.explode(F.array(
-            F.struct(F.col("ts").alias("t"), F.lit(1).alias("d")),
-            F.struct(F.col("end").alias("t"), F.lit(-1).alias("d")))).alias("x")).select(
-            "trace_id", F.col("x.t").alias("ts"),
-            *[(F.col("x.d") if w == which else F.lit(0)).alias(w) for w in ("r", "b", "a")])
-
-    allv = (deltas(st.filter(F.col("state").isin("R", "R+")), "r")
-            .unionByName(deltas(st.filter(F.col("state").isin("D", "DK")), "b"))
-            .unionByName(deltas(runs, "a")))
+    # One pass over each input: every interval yields +1 at its start and -1 at its end, in the
+    # column of the count it belongs to.
+    is_r = F.col("state").isin("R", "R+").cast("int")
+    is_d = F.col("state").isin("D", "DK").cast("int")
+    st_d = (st.filter(F.col("state").isin("R", "R+", "D", "DK"))
+            .select("trace_id", F.explode(F.array(
+                F.struct(F.col("ts").alias("ts"), is_r.alias("r"), is_d.alias("b"), F.lit(0).alias("a")),
+                F.struct(F.col("end").alias("ts"), (-is_r).alias("r"), (-is_d).alias("b"), F.lit(0).alias("a"))
+            )).alias("x")).select("trace_id", "x.*"))
+    run_d = runs.select("trace_id", F.explode(F.array(
+        F.struct(F.col("ts").alias("ts"), F.lit(0).alias("r"), F.lit(0).alias("b"), F.lit(1).alias("a")),
+        F.struct(F.col("end").alias("ts"), F.lit(0).alias("r"), F.lit(0).alias("b"), F.lit(-1).alias("a"))
+    )).alias("x")).select("trace_id", "x.*")
+    allv = st_d.unionByName(run_d)
     per_ts = allv.groupBy("trace_id", "ts").agg(F.sum("r").alias("r"), F.sum("b").alias("b"), F.sum("a").alias("a"))
     out = chunked_running_sum(per_ts, ["trace_id"], "ts", ["r", "b", "a"], ["runnable", "blocked_d", "active_cpus"])
     return out.select("trace_id", "ts", F.col("runnable").cast("bigint"), F.col("blocked_d").cast("bigint"),
@@ -198,7 +210,8 @@ OUTLIER_THRESHOLDS = {"hard_irq": 1_000_000, "soft_irq": 5_000_000, "rt": 5_000_
 
 def irq_intervals(sched_events: DataFrame, entry: str, exit_: str) -> DataFrame:
     """Interrupt handler intervals: each entry to the next exit of the same CPU and irq."""
-    ev = (sched_events.filter(F.col("event").isin(entry, exit_))
+    ev = (sched_events.filter(F.col("event").isin(entry, exit_)).select("trace_id", "ts", "cpu", "event", "irq",
+                                                                       "irq_name")
           .repartition("trace_id", "cpu", "irq").dropDuplicates())
     is_exit = F.col("event") == exit_
     w = Window.partitionBy("trace_id", "cpu", "irq").orderBy(F.col("ts").desc(), is_exit.cast("int").desc())

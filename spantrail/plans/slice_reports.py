@@ -265,12 +265,8 @@ def instant_in_slice_join(spark: SparkSession, data_dir: str) -> DataFrame:
           .select(*TRACK, F.col("slice_seq"), F.col("name").alias("slice_name"), "depth", F.col("ts").alias("s_ts"),
                   F.when(F.col("dur") > 0, F.col("ts") + F.col("dur"))
                   .otherwise(F.greatest(F.col("end_ts"), F.col("ts")) + 1).alias("s_end")))
-    j = point_in_interval(pts, iv, TRACK, point_ts="ts", span=("s_ts", "s_end"))
-    pairs = j.select("p.trace_id", "p.instant_seq", "p.instant_name", "p.ts", "i.slice_seq", "i.slice_name", "i.depth")
-    lonely = pts.join(pairs.select("trace_id", "instant_seq"), ["trace_id", "instant_seq"], "left_anti").select(
-        "trace_id", "instant_seq", "instant_name", "ts", F.lit(None).cast("bigint").alias("slice_seq"),
-        F.lit(None).cast("string").alias("slice_name"), F.lit(None).cast("int").alias("depth"))
-    return pairs.unionByName(lonely)
+    j = point_in_interval(pts, iv, TRACK, point_ts="ts", span=("s_ts", "s_end"), how="left")
+    return j.select("p.trace_id", "p.instant_seq", "p.instant_name", "p.ts", "i.slice_seq", "i.slice_name", "i.depth")
 
 
 def last_non_null_fill(spark: SparkSession, data_dir: str, following: int = 2) -> DataFrame:
@@ -309,13 +305,9 @@ def span_left_join(left: DataFrame, right: DataFrame, keys: list[str], left_id:
     marker at its start, so the uncovered pieces (including wholly uncovered intervals) come
     from one window pass over covered pieces and markers, with no anti-join.
     """
-    covered = interval_join(left, right, keys).select(
-        *keys, left_id, F.col("ts").alias("_lts"), F.col("end").alias("_lend"), F.col("ov_ts").alias("ts"),
-        F.col("ov_end").alias("end"), value, F.lit(False).alias("_marker"))
-    markers = left.select(*keys, left_id, F.col("ts").alias("_lts"), F.col("end").alias("_lend"),
-                          F.col("ts").alias("ts"), F.col("ts").alias("end"),
-                          F.lit(None).cast(right.schema[value].dataType).alias(value), F.lit(True).alias("_marker"))
-    allp = covered.unionByName(markers)
+    allp = interval_join(left, right, keys, left_markers=True).select(
+        *keys, left_id, F.col("ts").alias("_lts"), F.col("end").alias("_lend"),
+        F.coalesce("ov_ts", "ts").alias("ts"), F.coalesce("ov_end", "ts").alias("end"), value, "_marker")
     w = Window.partitionBy(*keys, left_id).orderBy("ts", F.col("_marker").desc(), "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     max_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -49,3 +49,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="spantrail-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where one intermediate result feeds several branches of a plan (trace bounds, the
+    input of chunked running sums), so the work above it runs once instead of once per branch.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
