@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from spantrail.plans.processes import package_of, process_lifetimes, resolve_lif
 from spantrail.plans.sched import sched_runs, thread_states
 from spantrail.plans.slice_reports import flatten_slices
 from spantrail.plans.slices import build_slices, distinct_events
-from spantrail.session import checkpoint_dir
+from spantrail.session import checkpoint_dir, materialize
 from spantrail.sources.corpus import Corpus
 
 MAX_HOPS = 1_000
@@ -32,22 +34,27 @@ def critical_path(roots: DataFrame, states: DataFrame, max_hops: int = MAX_HOPS)
     wakeup, that thread's time over the same span, followed recursively. Sleeps with no known
     waker and runnable waits stay on the waiting thread with their state."""
     checkpoint_dir(roots.sparkSession)
-    st = states.select("trace_id", "tid", "ts", "end", "state", "woken_by")
-    work = roots.select("trace_id", "root_seq", "tid", "ts", "end", F.lit(0).alias("hops")).checkpoint()
-    out = None
+    # The state table is joined in every round, so it is written once.
+    st = materialize(states.select("trace_id", "tid", "ts", "end", "state", "woken_by"))
+    # Each work item carries the threads it was handed through; a wakeup from a thread already
+    # on that chain (inconsistent records can form such cycles) is not followed again.
+    work = roots.select("trace_id", "root_seq", "tid", "ts", "end", F.lit(0).alias("hops"),
+                        F.array(F.col("tid")).alias("chain")).checkpoint()
+    finished = []
     for hop in range(max_hops):
         pieces = interval_join(work, st, ["trace_id", "tid"]).select(
             "trace_id", "root_seq", "tid", F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"), "state",
-            "woken_by", "hops")
+            "woken_by", "hops", "chain")
         handoff = F.col("state").isin("S", "D", "DK") & F.col("woken_by").isNotNull() & (F.col("woken_by") != 0) \
-            & (F.col("woken_by") != F.col("tid"))
-        done = pieces.filter(~handoff).select("trace_id", "root_seq", "tid", "ts", "end", "state", "hops")
-        out = done if out is None else out.unionByName(done)
-        out = out.checkpoint()
+            & ~F.array_contains(F.col("chain"), F.col("woken_by"))
+        finished.append(pieces.filter(~handoff).select("trace_id", "root_seq", "tid", "ts", "end", "state", "hops")
+                        .checkpoint())
         work = (pieces.filter(handoff).select("trace_id", "root_seq", F.col("woken_by").alias("tid"), "ts", "end",
-                                              (F.col("hops") + 1).alias("hops")).checkpoint())
+                                              (F.col("hops") + 1).alias("hops"),
+                                              F.concat("chain", F.array(F.col("woken_by"))).alias("chain"))
+                .checkpoint())
         if work.isEmpty():
-            return out
+            return reduce(lambda a, b: a.unionByName(b), finished)
     raise RuntimeError("wakeup chains did not end")
 
 

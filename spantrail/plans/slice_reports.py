@@ -16,11 +16,12 @@ from spantrail.functions.text import glob, normalize_name
 from spantrail.operators.aggregates import exact_percentiles
 from spantrail.operators.intervals import (explode_bins, interval_join, merge_intervals, overlap_count,
                                            point_in_interval)
-from spantrail.operators.trees import ancestor_closure, with_self
+from spantrail.operators.trees import with_self
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.processes import process_lifetimes, slice_context
 from spantrail.plans.sched import thread_states
 from spantrail.plans.slices import TRACK, build_slices, distinct_events
+from spantrail.session import materialize
 from spantrail.sources.corpus import Corpus
 
 
@@ -174,17 +175,39 @@ def slice_tree(slices: DataFrame) -> DataFrame:
     return slices.select("trace_id", F.col("slice_seq").alias("id"), F.col("parent_seq").alias("parent_id"))
 
 
+def slice_ancestor_pairs(slices: DataFrame) -> DataFrame:
+    """Ancestor closure of slice trees, ``trace_id, id, ancestor, distance``, in one pass.
+
+    On a stack-built track the ancestor of a slice at depth ``k`` is the latest slice that began
+    at depth ``k`` before it (in ``(ts, slice_seq)`` order), which is what its parent links
+    reach. Each slice asks one question per level above it, answered by a window per
+    ``(track, level)``: one shuffle, no iteration, and output proportional to the result.
+    """
+    keys = ["trace_id", "pid", "tid"]
+    rows = slices.select(*keys, "slice_seq", "ts", "depth", F.explode(F.concat(
+        F.array(F.struct(F.col("depth").alias("level"), F.lit(True).alias("cand"))),
+        F.when(F.col("depth") > 0, F.transform(F.sequence(F.lit(0), F.col("depth") - 1),
+                                               lambda k: F.struct(k.alias("level"), F.lit(False).alias("cand"))))
+        .otherwise(F.array().cast("array<struct<level:int,cand:boolean>>")))).alias("q"))
+    rows = rows.filter(F.col("q.level") >= 0).select(*keys, "slice_seq", "ts", "depth", "q.level", "q.cand")
+    w = Window.partitionBy(*keys, "level").orderBy("ts", "slice_seq").rowsBetween(Window.unboundedPreceding,
+                                                                                 Window.currentRow)
+    found = rows.withColumn("ancestor", F.last(F.when(F.col("cand"), F.col("slice_seq")), ignorenulls=True).over(w))
+    return found.filter(~F.col("cand")).select("trace_id", F.col("slice_seq").alias("id"), "ancestor",
+                                               (F.col("depth") - F.col("level")).alias("distance"))
+
+
 def slice_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ancestor of every slice by parent links, with the distance between them."""
-    cl = ancestor_closure(slice_tree(_slices(spark, data_dir)[1]), ["trace_id"])
+    cl = slice_ancestor_pairs(_slices(spark, data_dir)[1])
     return cl.select("trace_id", F.col("id").alias("slice_seq"), F.col("ancestor").alias("ancestor_seq"),
                      F.col("distance").cast("int"))
 
 
 def slice_descendant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slice: direct children, all descendants and the depth of its subtree."""
-    s = _slices(spark, data_dir)[1]
-    cl = ancestor_closure(slice_tree(s), ["trace_id"])
+    s = materialize(_slices(spark, data_dir)[1])
+    cl = materialize(slice_ancestor_pairs(s))
     g = cl.groupBy("trace_id", F.col("ancestor").alias("slice_seq")).agg(
         F.count(F.when(F.col("distance") == 1, 1)).alias("n_children"), F.count(F.lit(1)).alias("n_descendants"),
         F.max("distance").alias("max_rel_depth"))
@@ -196,8 +219,8 @@ def slice_descendant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_slice_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self time and subtree totals for every closed slice; an open slice's subtree is left out."""
-    s = _slices(spark, data_dir)[1]
-    cl = ancestor_closure(slice_tree(s), ["trace_id"])
+    s = materialize(_slices(spark, data_dir)[1])
+    cl = materialize(slice_ancestor_pairs(s))
     open_ids = s.filter(F.col("dur") < 0).select("trace_id", F.col("slice_seq").alias("ancestor"))
     under_open = cl.join(open_ids, ["trace_id", "ancestor"], "left_semi").select("trace_id", F.col("id").alias("slice_seq"))
     kept = (s.filter(F.col("dur") >= 0).join(under_open, ["trace_id", "slice_seq"], "left_anti")
@@ -231,8 +254,8 @@ def nearest_ancestor_where(nodes: DataFrame, closure: DataFrame, keys: list[str]
 
 def slice_tree_drop_reparent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop uncategorized slices; kept slices attach to their nearest kept ancestor."""
-    s = _slices(spark, data_dir)[1]
-    cl = ancestor_closure(slice_tree(s), ["trace_id"])
+    s = materialize(_slices(spark, data_dir)[1])
+    cl = materialize(slice_ancestor_pairs(s))
     nodes = s.select("trace_id", F.col("slice_seq").alias("id"), "cat")
     near = nearest_ancestor_where(nodes, cl, ["trace_id"], F.col("cat").isNotNull() & F.col("a_cat").isNotNull())
     kept = nodes.filter(F.col("cat").isNotNull()).join(near, ["trace_id", "id"], "left")
@@ -242,8 +265,8 @@ def slice_tree_drop_reparent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_tree_group_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-parent each slice to its nearest ancestor of the same category (null is a category)."""
-    s = _slices(spark, data_dir)[1]
-    cl = ancestor_closure(slice_tree(s), ["trace_id"])
+    s = materialize(_slices(spark, data_dir)[1])
+    cl = materialize(slice_ancestor_pairs(s))
     nodes = s.select("trace_id", F.col("slice_seq").alias("id"), "cat")
     near = nearest_ancestor_where(nodes, cl, ["trace_id"], F.col("cat").eqNullSafe(F.col("a_cat")))
     out = nodes.join(near, ["trace_id", "id"], "left")

@@ -78,3 +78,15 @@ def test_dropped_ends_are_counted(spark):
     slices, dropped = build_slices(spark.createDataFrame(rows, EVENT_COLS))
     assert sorted(r.seq for r in dropped.collect()) == [1, 4]
     assert [(r.slice_seq, r.dur) for r in slices.collect()] == [(2, 1)]
+
+
+def test_one_pass_ancestors_equal_parent_link_closure(spark, data_root):
+    from spantrail.operators.trees import ancestor_closure
+    from spantrail.plans.slice_reports import slice_ancestor_pairs, slice_tree
+
+    for folder in ("sf0.001", "odd"):
+        s = build_slices(read_table(spark, os.path.join(data_root, folder), "trace_events"))[0]
+        fast = sorted(tuple(r) for r in slice_ancestor_pairs(s).select("trace_id", "id", "ancestor", "distance").collect())
+        slow = sorted(tuple(r) for r in ancestor_closure(slice_tree(s), ["trace_id"]).select(
+            "trace_id", "id", "ancestor", "distance").collect())
+        assert fast == slow
