@@ -276,7 +276,11 @@ def device_state_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def battery_by_screen(c: Corpus, bounds: DataFrame) -> DataFrame:
     """Battery charge drop, mean current and voltage per trace and screen state."""
-    screen = screen_intervals(c, bounds).withColumn("end", F.col("ts") + F.col("dur"))
+    # The intervals tile [start_ts, end_ts]; the last one also holds a sample at the trace end.
+    screen = (screen_intervals(c, bounds).join(bounds.select("trace_id", "end_ts"), "trace_id")
+              .withColumn("end", F.col("ts") + F.col("dur") + F.when(F.col("ts") + F.col("dur") == F.col("end_ts"), 1)
+                          .otherwise(0))
+              .drop("end_ts"))
     batt = (import_counters(c.counter_samples)[0]
             .filter(F.col("name").isin("batt.charge_uah", "batt.current_ua", "batt.voltage_uv"))
             .select("trace_id", F.col("name").alias("bname"), F.col("ts").alias("sts"), "value"))

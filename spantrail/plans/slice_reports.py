@@ -141,7 +141,9 @@ def activity_time_buckets(spark: SparkSession, data_dir: str, quantum: int = 100
     top = close_open(s.filter(F.col("depth") == 0), bounds).join(bounds.select("trace_id", "start_ts"), "trace_id")
     rel = top.select(*TRACK, "start_ts", (F.col("ts") - F.col("start_ts")).alias("a"),
                      (F.col("end") - F.col("start_ts")).alias("b"))
-    parts = explode_bins(rel.filter(F.col("b") > F.col("a")), "a", "b", quantum, "bucket")
+    # Zero-length slices land in the bucket of their start with no time, so they still count
+    # as started there.
+    parts = explode_bins(rel.filter(F.col("b") >= F.col("a")), "a", "b", quantum, "bucket")
     parts = parts.select(*TRACK, "start_ts", "bucket",
                          (F.least("b", (F.col("bucket") + 1) * quantum)
                           - F.greatest("a", F.col("bucket") * quantum)).alias("ns"),
