@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spantrail.operators.stacks import match_stack
+from spantrail.operators.stacks import match_stack, match_stack_chunked
 from spantrail.sources.corpus import Corpus
 
 TRACK = ["trace_id", "pid", "tid"]
@@ -56,17 +56,48 @@ def slice_tokens(events: DataFrame) -> DataFrame:
             .select(*TRACK, "item", "ph", *payload, "_k._t", "_k._o1", "_k._o2", "_k._o3", "_k.delta"))
 
 
-def build_slices(events: DataFrame, deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
+# Inputs larger than this (planner estimate) are paired per time chunk of a track.
+CHUNKED_INPUT_BYTES = 32 << 30
+DEFAULT_CHUNK_NS = 60_000_000_000
+
+
+def track_chunk_ns(events: DataFrame) -> int | None:
+    """Chunk length for pairing, or None for one pass per track.
+
+    ``spantrail.slices.chunkSeconds`` in the session overrides the choice (0 turns chunks off).
+    Otherwise small inputs use one pass per track (fewest stages), and inputs the planner
+    estimates above :data:`CHUNKED_INPUT_BYTES` use one-minute chunks, so a thread carrying a
+    large share of all records is still split across tasks.
+    """
+    conf = events.sparkSession.conf.get("spantrail.slices.chunkSeconds", None)
+    if conf is not None:
+        seconds = float(conf)
+        return int(seconds * 1_000_000_000) if seconds > 0 else None
+    size = events._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return DEFAULT_CHUNK_NS if int(str(size)) > CHUNKED_INPUT_BYTES else None
+
+
+def build_slices(events: DataFrame, deduplicated: bool = False,
+                 chunk_ns: int | None | str = "auto") -> tuple[DataFrame, DataFrame]:
     """Return ``(slices, dropped_ends)`` from raw trace events.
 
     ``slices`` has :data:`SLICE_COLUMNS`; ``dropped_ends`` has one row per E record that found no
-    open slice (``trace_id, pid, tid, seq, ts``).
+    open slice (``trace_id, pid, tid, seq, ts``). With ``chunk_ns`` each track is processed in
+    time chunks of that length (same result), so a very busy thread is not a single task;
+    ``"auto"`` decides with :func:`track_chunk_ns`.
     """
-    ev = events if deduplicated else distinct_events(events)
-    ev = ev.filter(F.col("ph").isin("B", "E", "X"))
-    toks = slice_tokens(ev)
-    items, dropped = match_stack(toks, TRACK, ["_t", "_o1", "_o2", "_o3"], item="item", close_cols=["_t"],
-                                 carry_cols=["ts", "cat", "name", "args"])
+    if chunk_ns == "auto":
+        chunk_ns = track_chunk_ns(events)
+    order = ["_t", "_o1", "_o2", "_o3"]
+    carry = ["ts", "cat", "name", "args"]
+    if chunk_ns:
+        toks = slice_tokens(events.filter(F.col("ph").isin("B", "E", "X")))
+        items, dropped = match_stack_chunked(toks, TRACK, order, item="item", close_cols=["_t"], carry_cols=carry,
+                                             chunk_ns=chunk_ns)
+    else:
+        ev = events if deduplicated else distinct_events(events)
+        toks = slice_tokens(ev.filter(F.col("ph").isin("B", "E", "X")))
+        items, dropped = match_stack(toks, TRACK, order, item="item", close_cols=["_t"], carry_cols=carry)
     slices = (items
               .select("trace_id", F.col("item").alias("slice_seq"), "ts",
                       F.coalesce(F.col("close__t") - F.col("ts"), F.lit(-1)).cast("bigint").alias("dur"),

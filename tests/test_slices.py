@@ -90,3 +90,33 @@ def test_one_pass_ancestors_equal_parent_link_closure(spark, data_root):
         slow = sorted(tuple(r) for r in ancestor_closure(slice_tree(s), ["trace_id"]).select(
             "trace_id", "id", "ancestor", "distance").collect())
         assert fast == slow
+
+
+def test_time_chunked_pairing_equals_single_pass(spark, data_root):
+    # Chunks far shorter than the tracks force every cross-chunk case: sums, minima, closes
+    # and parents found in other chunks.
+    rows = [
+        (1, 1, "E", 5, None, 10, 11, None, None, None, None, None, None),
+        (1, 2, "B", 10, None, 10, 11, "c", "a", None, None, None, None),
+        (1, 2, "B", 10, None, 10, 11, "c", "a", None, None, None, None),
+        (1, 3, "X", 12, 30, 10, 11, None, "x", None, None, None, None),
+        (1, 4, "B", 20, None, 10, 11, None, "in x", None, None, None, None),
+        (1, 5, "E", 47, None, 10, 11, None, None, None, None, None, None),
+        (1, 6, "E", 48, None, 10, 11, None, None, None, None, None, None),
+        (1, 7, "E", 49, None, 10, 11, None, None, None, None, None, None),
+        (1, 8, "E", 50, None, 10, 11, None, None, None, None, None, None),
+        (1, 9, "B", 61, None, 10, 11, None, "late", None, None, None, None),
+    ]
+    events = spark.createDataFrame(rows, EVENT_COLS)
+    for width in (1, 3, 7, 1000):
+        got = {(r.trace_id, r.slice_seq): (r.ts, r.dur, r.depth, r.parent_seq)
+               for r in build_slices(events, chunk_ns=width)[0].collect()}
+        expect = {k: (v["ts"], v["dur"], v["depth"], v["parent"]) for k, v in simulate(events.toPandas()).items()}
+        assert got == expect, width
+        dropped = sorted(r.seq for r in build_slices(events, chunk_ns=width)[1].collect())
+        assert dropped == [1, 7, 8]
+    for folder in ("sf0.001", "odd"):
+        ev = read_table(spark, os.path.join(data_root, folder), "trace_events")
+        a = sorted(tuple(r) for r in build_slices(ev)[0].collect())
+        b = sorted(tuple(r) for r in build_slices(ev, chunk_ns=2_000_000_000)[0].collect())
+        assert a == b
