@@ -404,3 +404,31 @@ SELECT trace_id, rail, ts, dur, energy_uws, 1e6 * energy_uws / dur AS power_mw,
        1e6 * sum(energy_uws) OVER (PARTITION BY trace_id, rail) / sum(dur) OVER (PARTITION BY trace_id, rail) AS mean_mw
 FROM iv WHERE dur IS NOT NULL
 """
+
+
+def oom_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often processes moved between OOM score buckets: ``trace_id, from_bucket, to_bucket,
+    count``, counting each change of bucket between consecutive collapsed score samples."""
+    c = Corpus(spark, data_dir)
+    s = import_counters(c.counter_samples)[0].filter(F.col("name") == "oom_score_adj")
+    iv = leading_intervals(s, trace_bounds(c)).select("trace_id", "pid", "ts", oom_bucket(F.col("value")).alias("b"))
+    w = Window.partitionBy("trace_id", "pid").orderBy("ts")
+    t = iv.withColumn("from_bucket", F.lag("b").over(w)).filter(
+        F.col("from_bucket").isNotNull() & (F.col("from_bucket") != F.col("b")))
+    return t.groupBy("trace_id", "from_bucket", F.col("b").alias("to_bucket")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def battery_charge_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of the battery charge counter per interval between samples, in microamp-hours per
+    second (negative while discharging), with each trace's mean rate over all intervals."""
+    c = Corpus(spark, data_dir)
+    s = (import_counters(c.counter_samples)[0].filter(F.col("name") == "batt.charge_uah")
+         .groupBy("trace_id", "ts").agg(F.max("value").alias("value")))
+    w = Window.partitionBy("trace_id").orderBy("ts")
+    iv = (s.select("trace_id", "ts", "value", F.lead("ts").over(w).alias("_nts"), F.lead("value").over(w).alias("_nv"))
+          .filter(F.col("_nts").isNotNull())
+          .select("trace_id", "ts", (F.col("_nts") - F.col("ts")).alias("dur"),
+                  (F.col("_nv") - F.col("value")).alias("delta_uah")))
+    wt = Window.partitionBy("trace_id")
+    return iv.select("trace_id", "ts", "dur", "delta_uah", (F.col("delta_uah") * 1e9 / F.col("dur")).alias("rate_uah_s"),
+                     (F.sum("delta_uah").over(wt) * 1e9 / F.sum("dur").over(wt)).alias("mean_rate_uah_s"))

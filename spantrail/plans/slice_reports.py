@@ -508,3 +508,23 @@ def flat_slice_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = close_open(s, bounds)
     windows = bounds.select("trace_id", F.col("start_ts").alias("start"), F.col("end_ts").alias("end_w"))
     return flatten_slices(closed, windows)
+
+
+def slice_self_time_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self time of slices (the moments a slice is the innermost one on its thread) split by the
+    thread's scheduling state: ``trace_id, name, state, self_time, n_slices`` per slice name."""
+    c, s = _slices(spark, data_dir)
+    bounds = trace_bounds(c)
+    windows = bounds.select("trace_id", F.col("start_ts").alias("start"), F.col("end_ts").alias("end_w"))
+    flat = (flatten_slices(close_open(s, bounds), windows).filter(F.col("slice_seq").isNotNull())
+            .select("trace_id", "tid", F.struct("slice_seq", F.col("ts").alias("start")).alias("piece"), "ts",
+                    (F.col("ts") + F.col("dur")).alias("end")))
+    states = closed_states(c, bounds).filter(F.col("end") > F.col("ts")).select("trace_id", "tid", "ts", "end",
+                                                                                "state")
+    spans = span_left_join(flat.select("trace_id", "tid", "piece", "ts", "end"), states, ["trace_id", "tid"], "piece",
+                           "state")
+    named = spans.withColumn("slice_seq", F.col("piece.slice_seq")).join(
+        s.select("trace_id", "slice_seq", "name"), ["trace_id", "slice_seq"])
+    return named.groupBy("trace_id", "name", "state").agg(
+        F.sum(F.col("end") - F.col("ts")).cast("bigint").alias("self_time"),
+        F.countDistinct("slice_seq").alias("n_slices"))

@@ -62,3 +62,13 @@ def test_json_export_round_trip(spark, tiny):
     a = sorted(tuple(r) for r in slices.select(*cols).collect())
     b = sorted(tuple(r) for r in rebuilt.select(*cols).collect())
     assert a == b
+
+
+def test_self_time_by_state_conserves_flattened_time(spark, tiny):
+    from spantrail.plans.slice_reports import slice_self_time_by_state
+
+    by_state = {r.trace_id: r.t for r in slice_self_time_by_state(spark, tiny).groupBy("trace_id").agg(
+        F.sum("self_time").alias("t")).collect()}
+    flat = {r.trace_id: r.t for r in flat_slice_timeline(spark, tiny).filter(F.col("slice_seq").isNotNull())
+            .groupBy("trace_id").agg(F.sum("dur").alias("t")).collect()}
+    assert by_state == flat
