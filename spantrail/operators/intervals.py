@@ -209,3 +209,29 @@ def clip(df: DataFrame, lo: Column, hi: Column, ts: str = "ts", end: str = "end"
     """Keep the part of each interval inside ``[lo, hi)``; rows left with no length are dropped."""
     return (df.withColumn(ts, F.greatest(F.col(ts), lo)).withColumn(end, F.least(F.col(end), hi))
             .filter(F.col(end) > F.col(ts)))
+
+
+def lead_across_chunks(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+                       chunk_ns: int) -> DataFrame:
+    """``lead`` of ``cols`` per ``keys`` in ``order`` (first order column is the time), computed
+    per ``(keys, time chunk)`` so one busy key is not one task.
+
+    Adds ``_has_next`` and ``next_<col>`` for each column. The last row of a chunk takes the
+    first row of the nearest later chunk that has rows, from a per-chunk summary joined back
+    with null-safe keys.
+    """
+    ck = [*keys, "_chunk"]
+    d = (df.withColumn("_chunk", F.floor(F.col(order[0]) / F.lit(chunk_ns)).cast("bigint"))
+         .repartition(*[F.col(k) for k in ck]))
+    w = Window.partitionBy(*ck).orderBy(*order)
+    row = F.struct(*[F.col(c).alias(c) for c in cols])
+    d = d.withColumn("_lead", F.lead(row).over(w)).withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+    first = d.groupBy(*ck).agg(F.min_by(row, F.struct(*order)).alias("_first"))
+    wc = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = first.withColumn("_carry", F.last("_first", ignorenulls=True).over(wc)).drop("_first")
+    joined = null_safe_join(d, carry, ck, "left")
+    nxt = F.when(F.col("_last"), F.col("_carry")).otherwise(F.col("_lead"))
+    out = joined.withColumn("_next", nxt).withColumn("_has_next", F.col("_next").isNotNull())
+    for c in cols:
+        out = out.withColumn(f"next_{c}", F.col("_next")[c])
+    return out.drop("_lead", "_last", "_carry", "_next", "_chunk")

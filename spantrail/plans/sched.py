@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spantrail.operators.intervals import chunked_running_sum, explode_bins
+from spantrail.operators.intervals import chunked_running_sum, explode_bins, lead_across_chunks
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.sources.corpus import Corpus
 
@@ -37,6 +37,20 @@ TRANSITION_FIELDS = ["trace_id", "ts", "cpu", "event", "common_pid", "prev_pid",
                      "target_pid", "in_irq"]
 
 
+# Inputs larger than this (planner estimate) are processed per time chunk of a CPU.
+CHUNKED_INPUT_BYTES = 32 << 30
+
+
+def cpu_chunk_ns(df: DataFrame) -> int | None:
+    """Chunk length for per-CPU windows: ``spantrail.sched.chunkSeconds`` if set (0 is off),
+    else one-minute chunks for inputs the planner estimates above 32 GiB, else none."""
+    conf = df.sparkSession.conf.get("spantrail.sched.chunkSeconds", None)
+    if conf is not None:
+        return int(float(conf) * 1_000_000_000) or None
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return 60_000_000_000 if size > CHUNKED_INPUT_BYTES else None
+
+
 def sched_runs(sched_events: DataFrame) -> DataFrame:
     """One row per context switch: the run of ``next_pid`` on that CPU until the next switch.
 
@@ -45,16 +59,25 @@ def sched_runs(sched_events: DataFrame) -> DataFrame:
     the switch ending a run names a different outgoing thread (switch records were lost).
     """
     # Only the switch fields are read; copies of a record agree on all of them.
-    sw = (sched_events.filter(F.col("event") == "sched_switch").select(*SWITCH_FIELDS)
-          .repartition("trace_id", "cpu").dropDuplicates())
-    w = Window.partitionBy("trace_id", "cpu").orderBy("ts", "prev_pid", "next_pid", "prev_state", "next_prio")
-    nxt_ts = F.lead("ts").over(w)
+    switches = sched_events.filter(F.col("event") == "sched_switch").select(*SWITCH_FIELDS)
+    order = ["ts", "prev_pid", "next_pid", "prev_state", "next_prio"]
+    chunk_ns = cpu_chunk_ns(switches)
+    if chunk_ns:
+        d = switches.withColumn("_c", F.floor(F.col("ts") / F.lit(chunk_ns))).repartition(
+            "trace_id", "cpu", "_c").dropDuplicates().drop("_c")
+        n = lead_across_chunks(d, ["trace_id", "cpu"], order, ["ts", "prev_state", "prev_pid"], chunk_ns)
+        nxt_ts, nxt_state, nxt_prev = F.col("next_ts"), F.col("next_prev_state"), F.col("next_prev_pid")
+        sw = n
+    else:
+        sw = switches.repartition("trace_id", "cpu").dropDuplicates()
+        w = Window.partitionBy("trace_id", "cpu").orderBy(*order)
+        nxt_ts, nxt_state, nxt_prev = F.lead("ts").over(w), F.lead("prev_state").over(w), F.lead("prev_pid").over(w)
     return sw.select(
         "trace_id", "cpu", "ts",
         F.coalesce(nxt_ts - F.col("ts"), F.lit(-1)).alias("dur"),
         F.col("next_pid").alias("tid"), F.col("next_comm").alias("comm"), F.col("next_prio").alias("priority"),
-        F.lead("prev_state").over(w).alias("end_state"),
-        F.when(nxt_ts.isNotNull(), F.lead("prev_pid").over(w) != F.col("next_pid")).alias("chain_break"))
+        nxt_state.alias("end_state"),
+        F.when(nxt_ts.isNotNull(), nxt_prev != F.col("next_pid")).alias("chain_break"))
 
 
 def thread_states(sched_events: DataFrame) -> DataFrame:

@@ -125,3 +125,19 @@ def test_glob_is_whole_string_and_case_sensitive(spark):
     assert [tuple(r) for r in out] == [(True, False, False, False), (False, False, False, False),
                                        (False, True, False, False), (False, False, True, True)]
 
+
+
+def test_sched_runs_by_time_chunk_equal_single_pass(spark, data_root):
+    import os
+
+    from spantrail.plans.sched import sched_runs
+    from spantrail.sources.corpus import read_table
+
+    for folder in ("sf0.001", "odd"):
+        ev = read_table(spark, os.path.join(data_root, folder), "sched_events")
+        spark.conf.set("spantrail.sched.chunkSeconds", "0")
+        single = sorted(tuple(r) for r in sched_runs(ev).collect())
+        spark.conf.set("spantrail.sched.chunkSeconds", "0.5")
+        chunked = sorted(tuple(r) for r in sched_runs(ev).collect())
+        spark.conf.unset("spantrail.sched.chunkSeconds")
+        assert single == chunked
