@@ -44,7 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
-        # In local mode the driver's disk is the only disk, so a fresh folder there is shared.
+        # In local mode the Spark driver's disk is the only disk, so a fresh folder there is shared.
         import tempfile
         configured = tempfile.mkdtemp(prefix="spantrail-checkpoints-")
     sc.setCheckpointDir(configured)
