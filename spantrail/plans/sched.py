@@ -110,13 +110,18 @@ def thread_states(sched_events: DataFrame) -> DataFrame:
     w = Window.partitionBy("trace_id", "tid").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_sw = F.col("kind") != 1
-    tr = (tr.withColumn("_sw_state", F.last(F.when(is_sw, F.col("state")), ignorenulls=True).over(before))
+    # The state is wrapped so a switch-out with an unknown (null) state still counts as the
+    # latest switch.
+    tr = (tr.withColumn("_sw", F.last(F.when(is_sw, F.struct(F.col("state").alias("s"))), ignorenulls=True)
+                        .over(before))
+          .withColumn("_sw_state", F.col("_sw.s"))
           .withColumn("_grp", F.sum(F.when(is_sw, 1).otherwise(0)).over(
               w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     wg = Window.partitionBy("trace_id", "tid", "_grp").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     tr = tr.withColumn("_wakes_before", F.coalesce(F.sum(F.when(~is_sw, 1).otherwise(0)).over(wg), F.lit(0)))
     accepted = is_sw | ((F.col("_wakes_before") == 0) &
                         (F.col("_sw_state").isNull() | ~F.col("_sw_state").isin("Running", "R", "R+")))
+    tr = tr.drop("_sw")
     st = tr.filter(accepted)
     w2 = Window.partitionBy("trace_id", "tid").orderBy(*order)
     return st.select("trace_id", "tid", "ts",
