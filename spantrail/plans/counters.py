@@ -432,3 +432,85 @@ def battery_charge_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     wt = Window.partitionBy("trace_id")
     return iv.select("trace_id", "ts", "dur", "delta_uah", (F.col("delta_uah") * 1e9 / F.col("dur")).alias("rate_uah_s"),
                      (F.sum("delta_uah").over(wt) * 1e9 / F.sum("dur").over(wt)).alias("mean_rate_uah_s"))
+
+
+# Trace bounds as SQL over the three timed tables (metadata records excluded).
+BOUNDS_SQL = """
+bounds AS (
+  SELECT trace_id, min(lo) AS start_ts, max(hi) AS end_ts FROM (
+    SELECT trace_id, ts AS lo, greatest(ts, ts + coalesce(dur, 0)) AS hi FROM trace_events WHERE ph <> 'M'
+    UNION ALL SELECT trace_id, ts, ts FROM sched_events
+    UNION ALL SELECT trace_id, ts, ts FROM counter_samples) GROUP BY trace_id)
+"""
+
+# Value intervals of every counter track as SQL.
+LEADING_INTERVALS_SQL = "WITH " + BOUNDS_SQL + """,
+good AS (
+  SELECT trace_id, name, cpu, pid, ts, max(value) AS value FROM counter_samples
+  WHERE value IS NOT NULL AND NOT isnan(value) AND NOT (name LIKE 'mem.%' AND value < 0)
+  GROUP BY trace_id, name, cpu, pid, ts),
+kept AS (
+  SELECT * FROM (SELECT *, lag(value) OVER (PARTITION BY trace_id, name, cpu, pid ORDER BY ts) AS prev FROM good)
+  WHERE prev IS NULL OR prev <> value)
+SELECT k.trace_id, name, cpu, pid, ts,
+       greatest(coalesce(lead(ts) OVER w, b.end_ts) - ts, 0) AS dur, value,
+       lead(value) OVER w AS next_value, value - lag(value) OVER w AS delta_value
+FROM kept k JOIN bounds b USING (trace_id)
+WINDOW w AS (PARTITION BY k.trace_id, name, cpu, pid ORDER BY ts)
+"""
+
+# Idle-state statistics per CPU as SQL.
+IDLE_STATS_SQL = "WITH " + BOUNDS_SQL + """,
+s AS (SELECT DISTINCT trace_id, cpu, ts, value FROM counter_samples WHERE name = 'cpuidle'),
+iv AS (
+  SELECT s.trace_id, cpu, ts, value,
+         greatest(coalesce(lead(ts) OVER (PARTITION BY s.trace_id, cpu ORDER BY ts, value NULLS FIRST), b.end_ts), ts)
+           - ts AS dur
+  FROM s JOIN bounds b USING (trace_id))
+SELECT iv.trace_id, cpu, CAST(value + 1 AS BIGINT) AS idle_state, count(*) AS count, sum(dur) AS time,
+       100.0 * sum(dur) / (any_value(b.end_ts) - any_value(b.start_ts)) AS pct, sum(dur) / count(*) AS avg_dur
+FROM iv JOIN bounds b USING (trace_id)
+WHERE value IS NOT NULL AND NOT isnan(value) AND value <> 4294967295
+GROUP BY iv.trace_id, cpu, CAST(value + 1 AS BIGINT)
+"""
+
+# First, last, change, rate and mean of each track over each trace's bounds, as SQL.
+WINDOW_STATS_SQL = "WITH " + BOUNDS_SQL + """,
+good AS (
+  SELECT DISTINCT c.trace_id, name, cpu, pid, ts, value FROM counter_samples c JOIN bounds b USING (trace_id)
+  WHERE value IS NOT NULL AND NOT isnan(value) AND NOT (name LIKE 'mem.%' AND value < 0)
+    AND ts >= b.start_ts AND ts < b.end_ts),
+g AS (
+  SELECT trace_id, name, cpu, pid, arg_min(value, struct_pack(a := ts, b := value)) AS first_value,
+         arg_max(value, struct_pack(a := ts, b := value)) AS last_value, min(ts) AS t0, max(ts) AS t1,
+         avg(value) AS mean_value, count(*) AS n
+  FROM good GROUP BY trace_id, name, cpu, pid)
+SELECT trace_id, name, cpu, pid, first_value, last_value, last_value - first_value AS delta,
+       CASE WHEN t1 <> t0 THEN (last_value - first_value) * 1e9 / (t1 - t0) END AS rate_per_s, mean_value, n
+FROM g
+"""
+
+# Resident memory timeline per process as SQL.
+RSS_TIMELINE_SQL = """
+WITH good AS (
+  SELECT DISTINCT trace_id, pid, ts, name, value FROM counter_samples
+  WHERE name IN ('mem.rss.anon', 'mem.rss.file', 'mem.rss.shmem', 'mem.swap')
+    AND value IS NOT NULL AND NOT isnan(value) AND value >= 0),
+per_ts AS (
+  SELECT trace_id, pid, ts, max(value) FILTER (WHERE name = 'mem.rss.anon') AS a,
+         max(value) FILTER (WHERE name = 'mem.rss.file') AS f, max(value) FILTER (WHERE name = 'mem.rss.shmem') AS s,
+         max(value) FILTER (WHERE name = 'mem.swap') AS w
+  FROM good GROUP BY trace_id, pid, ts),
+filled AS (
+  SELECT trace_id, pid, ts, last_value(a IGNORE NULLS) OVER w AS anon, last_value(f IGNORE NULLS) OVER w AS file,
+         last_value(s IGNORE NULLS) OVER w AS shmem, last_value(w IGNORE NULLS) OVER w AS swap
+  FROM per_ts WINDOW w AS (PARTITION BY trace_id, pid ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+r AS (
+  SELECT *, CASE WHEN anon IS NOT NULL OR file IS NOT NULL OR shmem IS NOT NULL
+                 THEN coalesce(anon, 0) + coalesce(file, 0) + coalesce(shmem, 0) END AS rss FROM filled)
+SELECT trace_id, pid, ts, anon, file, shmem, swap, rss,
+       CASE WHEN rss IS NOT NULL OR swap IS NOT NULL THEN coalesce(rss, 0) + coalesce(swap, 0) END AS rss_swap,
+       max(rss) OVER (PARTITION BY trace_id, pid ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS peak_rss
+FROM r
+"""
