@@ -212,17 +212,19 @@ def clip(df: DataFrame, lo: Column, hi: Column, ts: str = "ts", end: str = "end"
 
 
 def lead_across_chunks(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                       chunk_ns: int) -> DataFrame:
+                       chunk_ns: int, partitioned: bool = False) -> DataFrame:
     """``lead`` of ``cols`` per ``keys`` in ``order`` (first order column is the time), computed
     per ``(keys, time chunk)`` so one busy key is not one task.
 
     Adds ``_has_next`` and ``next_<col>`` for each column. The last row of a chunk takes the
     first row of the nearest later chunk that has rows, from a per-chunk summary joined back
-    with null-safe keys.
+    with null-safe keys. ``partitioned`` skips the repartition when the input is already
+    partitioned by ``keys`` and the same chunks.
     """
     ck = [*keys, "_chunk"]
-    d = (df.withColumn("_chunk", F.floor(F.col(order[0]) / F.lit(chunk_ns)).cast("bigint"))
-         .repartition(*[F.col(k) for k in ck]))
+    d = df.withColumn("_chunk", F.floor(F.col(order[0]) / F.lit(chunk_ns)).cast("bigint"))
+    if not partitioned:
+        d = d.repartition(*[F.col(k) for k in ck])
     w = Window.partitionBy(*ck).orderBy(*order)
     row = F.struct(*[F.col(c).alias(c) for c in cols])
     d = d.withColumn("_lead", F.lead(row).over(w)).withColumn("_last", F.lead(F.lit(1)).over(w).isNull())

@@ -103,10 +103,12 @@ def thread_states(sched_events: DataFrame) -> DataFrame:
     tr = (ev.select("trace_id", "ts", F.col("cpu").alias("src_cpu"), F.col("common_pid").alias("src_pid"),
                     F.explode(F.when(sw, F.array(out_t, in_t)).otherwise(F.array(wake_t))).alias("t"))
           .select("trace_id", "ts", "src_cpu", "src_pid", "t.*")
-          .filter(F.col("tid").isNotNull() & (F.col("tid") != 0))
-          .repartition("trace_id", "tid")
-          .dropDuplicates())
+          .filter(F.col("tid").isNotNull() & (F.col("tid") != 0)))
     order = ["ts", "kind", "src_cpu", "src_pid", "state"]
+    chunk_ns = thread_chunk_ns(ev)
+    if chunk_ns:
+        return _thread_states_chunked(tr, order, chunk_ns)
+    tr = tr.repartition("trace_id", "tid").dropDuplicates()
     w = Window.partitionBy("trace_id", "tid").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_sw = F.col("kind") != 1
@@ -129,6 +131,67 @@ def thread_states(sched_events: DataFrame) -> DataFrame:
                      "state", "cpu", "waker_tid", "irq_wake")
 
 
+def thread_chunk_ns(df: DataFrame) -> int | None:
+    """Chunk length for per-thread windows: ``spantrail.threads.chunkSeconds`` if set (0 is
+    off), else one-minute chunks for inputs the planner estimates above 32 GiB, else none."""
+    conf = df.sparkSession.conf.get("spantrail.threads.chunkSeconds", None)
+    if conf is not None:
+        return int(float(conf) * 1_000_000_000) or None
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return 60_000_000_000 if size > CHUNKED_INPUT_BYTES else None
+
+
+def _thread_states_chunked(tr: DataFrame, order: list[str], chunk_ns: int) -> DataFrame:
+    """:func:`thread_states` per ``(thread, time chunk)``.
+
+    Inside a chunk the latest switch and the wakeups since it come from windows; a chunk whose
+    first rows have no switch before them in the chunk takes, from a per-chunk summary, the
+    state of the latest switch in earlier chunks and the number of wakeups since that switch.
+    """
+    keys = ["trace_id", "tid"]
+    ck = [*keys, "_chunk"]
+    tr = (tr.withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ns)).cast("bigint"))
+          .repartition(*ck).dropDuplicates())
+    is_sw = F.col("kind") != 1
+    w = Window.partitionBy(*ck).orderBy(*order)
+    tr = (tr.withColumn("_lsw", F.last(F.when(is_sw, F.struct(F.col("state").alias("s"))), ignorenulls=True)
+                        .over(w.rowsBetween(Window.unboundedPreceding, -1)))
+          .withColumn("_lgrp", F.sum(is_sw.cast("int")).over(w.rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow))))
+    wg = Window.partitionBy(*ck, "_lgrp").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tr = tr.withColumn("_lwb", F.coalesce(F.sum((~is_sw).cast("int")).over(wg), F.lit(0)))
+    n_sw = F.sum(is_sw.cast("int")).over(Window.partitionBy(*ck))
+    tr = tr.withColumn("_nsw", n_sw)
+    summary = tr.groupBy(*ck).agg(
+        F.max_by(F.when(is_sw, F.struct(F.col("state").alias("s"))), F.when(is_sw, F.struct(*order)))
+        .alias("_last_sw"),
+        F.sum((~is_sw).cast("int")).alias("_wakes"),
+        F.sum(F.when(~is_sw & (F.col("_lgrp") == F.col("_nsw")) & (F.col("_nsw") > 0), 1).otherwise(0))
+        .alias("_trailing"))
+    wc = Window.partitionBy(*keys).orderBy("_chunk")
+    prev = wc.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (summary.withColumn("_p", F.sum("_wakes").over(wc.rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow)))
+               .withColumn("_at_sw", F.when(F.col("_last_sw").isNotNull(),
+                                            F.struct(F.col("_last_sw").alias("sw"), F.col("_p").alias("p"),
+                                                     F.col("_trailing").alias("t"))))
+               .withColumn("_carry", F.last("_at_sw", ignorenulls=True).over(prev))
+               .withColumn("_p_prev", F.coalesce(F.sum("_wakes").over(prev), F.lit(0)))
+               .select(*ck, F.col("_carry.sw").alias("_csw"),
+                       F.when(F.col("_carry").isNull(), F.col("_p_prev"))
+                       .otherwise(F.col("_carry.t") + F.col("_p_prev") - F.col("_carry.p")).alias("_cw")))
+    tr = tr.join(summary, ck)
+    before_first_switch = (F.col("_lgrp") - is_sw.cast("int")) == 0
+    sw_state = F.when(before_first_switch, F.col("_csw.s")).otherwise(F.col("_lsw.s"))
+    wakes_before = F.when(before_first_switch, F.col("_cw") + F.col("_lwb")).otherwise(F.col("_lwb"))
+    accepted = is_sw | ((wakes_before == 0) & (sw_state.isNull() | ~sw_state.isin("Running", "R", "R+")))
+    st = tr.filter(accepted).select(*keys, *order, "cpu", "waker_tid", "irq_wake")
+    n = lead_across_chunks(st, keys, order, ["ts"], chunk_ns, partitioned=True)
+    return n.select("trace_id", "tid", "ts",
+                    F.coalesce(F.col("next_ts") - F.col("ts"), F.lit(-1)).alias("dur"),
+                    "state", "cpu", "waker_tid", "irq_wake")
+
+
 def sched_switch_to_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-CPU scheduling runs of every trace."""
     return sched_runs(Corpus(spark, data_dir).sched_events)

@@ -42,3 +42,14 @@ def test_thread_states_match_simulation(spark, data_root):
         ev = read_table(spark, os.path.join(data_root, folder), "sched_events")
         got = {(r.trace_id, r.tid, r.ts, r.dur, r.state) for r in thread_states(ev).collect()}
         assert got == simulate_states(ev.toPandas())
+
+
+def test_thread_states_by_time_chunk_equal_single_pass(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        ev = read_table(spark, os.path.join(data_root, folder), "sched_events")
+        spark.conf.set("spantrail.threads.chunkSeconds", "0")
+        single = sorted(tuple(r) for r in thread_states(ev).collect())
+        spark.conf.set("spantrail.threads.chunkSeconds", "0.3")
+        chunked = sorted(tuple(r) for r in thread_states(ev).collect())
+        spark.conf.unset("spantrail.threads.chunkSeconds")
+        assert single == chunked
