@@ -237,3 +237,27 @@ def lead_across_chunks(df: DataFrame, keys: list[str], order: list[str], cols: l
     for c in cols:
         out = out.withColumn(f"next_{c}", F.col("_next")[c])
     return out.drop("_lead", "_last", "_carry", "_next", "_chunk")
+
+
+def lag_across_chunks(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+                      chunk_ns: int, partitioned: bool = False) -> DataFrame:
+    """``lag`` of ``cols`` per ``keys`` in ``order``, computed per ``(keys, time chunk)``.
+
+    Adds ``prev_<col>`` for each column; the first row of a chunk takes the last row of the
+    nearest earlier chunk that has rows, from a per-chunk summary.
+    """
+    ck = [*keys, "_chunk"]
+    d = df.withColumn("_chunk", F.floor(F.col(order[0]) / F.lit(chunk_ns)).cast("bigint"))
+    if not partitioned:
+        d = d.repartition(*[F.col(k) for k in ck])
+    w = Window.partitionBy(*ck).orderBy(*order)
+    row = F.struct(*[F.col(c).alias(c) for c in cols])
+    d = d.withColumn("_lag", F.lag(row).over(w)).withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
+    last = d.groupBy(*ck).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.withColumn("_carry", F.last("_last", ignorenulls=True).over(wc)).drop("_last")
+    joined = null_safe_join(d, carry, ck, "left")
+    out = joined.withColumn("_prev", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+    for c in cols:
+        out = out.withColumn(f"prev_{c}", F.col("_prev")[c])
+    return out.drop("_lag", "_first", "_carry", "_prev", "_chunk")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spantrail.operators.intervals import interval_join, point_in_interval, sweep_segments
+from spantrail.operators.intervals import (interval_join, lag_across_chunks, lead_across_chunks, point_in_interval,
+                                           sweep_segments)
 from spantrail.plans.bounds import trace_bounds
 from spantrail.sources.corpus import Corpus
 
@@ -54,6 +55,9 @@ def leading_intervals(counters: DataFrame, bounds: DataFrame) -> DataFrame:
     dropped. Each kept sample lasts until the next kept one; the last runs to the trace end.
     Columns ``TRACK, ts, dur, value, next_value, delta_value``.
     """
+    chunk_ns = counter_chunk_ns(counters)
+    if chunk_ns:
+        return _leading_intervals_chunked(counters, bounds, chunk_ns)
     per_ts = (counters.repartition(*TRACK).groupBy(*TRACK, "ts").agg(F.max("value").alias("value")))
     w = Window.partitionBy(*TRACK).orderBy("ts")
     kept = per_ts.withColumn("_prev", F.lag("value").over(w)).filter(
@@ -68,6 +72,38 @@ def leading_intervals(counters: DataFrame, bounds: DataFrame) -> DataFrame:
                      "value", "next_value", "delta_value")
 
 
+# Inputs larger than this (planner estimate) are processed per time chunk of a track.
+CHUNKED_INPUT_BYTES = 32 << 30
+
+
+def counter_chunk_ns(df: DataFrame) -> int | None:
+    """Chunk length for per-track counter windows: ``spantrail.counters.chunkSeconds`` if set
+    (0 is off), else one-minute chunks for inputs estimated above 32 GiB, else none."""
+    conf = df.sparkSession.conf.get("spantrail.counters.chunkSeconds", None)
+    if conf is not None:
+        return int(float(conf) * 1_000_000_000) or None
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return 60_000_000_000 if size > CHUNKED_INPUT_BYTES else None
+
+
+def _leading_intervals_chunked(counters: DataFrame, bounds: DataFrame, chunk_ns: int) -> DataFrame:
+    """:func:`leading_intervals` with every window per ``(track, time chunk)``; neighbours across
+    chunk borders come from per-chunk summaries."""
+    chunk = F.floor(F.col("ts") / F.lit(chunk_ns)).cast("bigint")
+    per_ts = (counters.withColumn("_c", chunk).repartition(*TRACK, "_c")
+              .groupBy(*TRACK, "_c", "ts").agg(F.max("value").alias("value")).drop("_c"))
+    prev = lag_across_chunks(per_ts, TRACK, ["ts"], ["value"], chunk_ns, partitioned=True)
+    kept = prev.filter(F.col("prev_value").isNull() | (F.col("prev_value") != F.col("value"))).select(
+        *TRACK, "ts", "value")
+    kept = lag_across_chunks(kept, TRACK, ["ts"], ["value"], chunk_ns, partitioned=True)
+    kept = lead_across_chunks(kept, TRACK, ["ts"], ["ts", "value"], chunk_ns, partitioned=True)
+    iv = kept.join(bounds.select("trace_id", "end_ts"), "trace_id", "left")
+    return iv.select(*TRACK, "ts",
+                     F.greatest(F.coalesce(F.col("next_ts"), F.col("end_ts")) - F.col("ts"), F.lit(0))
+                     .cast("bigint").alias("dur"),
+                     "value", F.col("next_value"), (F.col("value") - F.col("prev_value")).alias("delta_value"))
+
+
 def _intervals(c: Corpus, name: str | None = None) -> DataFrame:
     counters = import_counters(c.counter_samples)[0]
     if name is not None:

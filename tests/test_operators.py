@@ -141,3 +141,22 @@ def test_sched_runs_by_time_chunk_equal_single_pass(spark, data_root):
         chunked = sorted(tuple(r) for r in sched_runs(ev).collect())
         spark.conf.unset("spantrail.sched.chunkSeconds")
         assert single == chunked
+
+
+def test_counter_intervals_by_time_chunk_equal_single_pass(spark, data_root):
+    import os
+
+    from spantrail.plans.bounds import trace_bounds
+    from spantrail.plans.counters import import_counters
+    from spantrail.sources.corpus import Corpus
+
+    for folder in ("sf0.001", "odd"):
+        c = Corpus(spark, os.path.join(data_root, folder))
+        counters = import_counters(c.counter_samples)[0]
+        bounds = trace_bounds(c)
+        spark.conf.set("spantrail.counters.chunkSeconds", "0")
+        single = sorted((tuple(r) for r in leading_intervals(counters, bounds).collect()), key=str)
+        spark.conf.set("spantrail.counters.chunkSeconds", "0.4")
+        chunked = sorted((tuple(r) for r in leading_intervals(counters, bounds).collect()), key=str)
+        spark.conf.unset("spantrail.counters.chunkSeconds")
+        assert single == chunked
