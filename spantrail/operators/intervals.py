@@ -32,6 +32,22 @@ DEFAULT_CHUNK_NS = 60_000_000_000
 MARKER_BIN = -(2 ** 62)
 
 
+# Inputs larger than this (planner estimate) are processed per time chunk of a key.
+CHUNKED_INPUT_BYTES = 32 << 30
+DEFAULT_KEY_CHUNK_NS = 60_000_000_000
+
+
+def chunk_ns_for(df: DataFrame, setting: str) -> int | None:
+    """Time-chunk length for per-key windows over ``df``: the session setting ``setting`` in
+    seconds if present (0 turns chunks off), else one-minute chunks when the planner estimates
+    ``df`` above :data:`CHUNKED_INPUT_BYTES`, else None (one window partition per key)."""
+    conf = df.sparkSession.conf.get(setting, None)
+    if conf is not None:
+        return int(float(conf) * 1_000_000_000) or None
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return DEFAULT_KEY_CHUNK_NS if size > CHUNKED_INPUT_BYTES else None
+
+
 def explode_bins(df: DataFrame, start: str, end: str, width: int, out: str = "_bin") -> DataFrame:
     """One row per fixed-width bin that ``[start, end)`` touches; zero-length intervals get the
     bin of their start."""
@@ -192,12 +208,16 @@ def sweep_segments(sides: dict[str, DataFrame], keys: list[str], ts: str = "ts",
     allm = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
     # One row per (key, t); at equal times a start of a side beats an end of the same side.
     per_t = allm.groupBy(*keys, "t").agg(*[F.max_by(f"_m_{n}", f"_o_{n}").alias(f"_m_{n}") for n in names])
-    w = Window.partitionBy(*keys).orderBy("t")
-    carried = per_t
-    for n in names:
-        carried = carried.withColumn(f"_c_{n}", F.last(f"_m_{n}", ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    carried = carried.withColumn("_next", F.lead("t").over(w))
+    chunk_ns = chunk_ns_for(allm, "spantrail.sweep.chunkSeconds")
+    if chunk_ns:
+        carried = _carry_markers_chunked(per_t, keys, names, chunk_ns)
+    else:
+        w = Window.partitionBy(*keys).orderBy("t")
+        carried = per_t
+        for n in names:
+            carried = carried.withColumn(f"_c_{n}", F.last(f"_m_{n}", ignorenulls=True).over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        carried = carried.withColumn("_next", F.lead("t").over(w))
     seg = carried.filter(F.col("_next").isNotNull() & (F.col("_next") > F.col("t")))
     cov = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_c_{n}.on"), F.lit(False)) for n in names])
     return seg.filter(cov).select(
@@ -205,6 +225,25 @@ def sweep_segments(sides: dict[str, DataFrame], keys: list[str], ts: str = "ts",
         *[F.when(F.col(f"_c_{n}.on"), F.col(f"_c_{n}.v")).alias(n) for n in names])
 
 
+def _carry_markers_chunked(per_t: DataFrame, keys: list[str], names: list[str], chunk_ns: int) -> DataFrame:
+    """Latest marker of every side and the next boundary, per ``(key, time chunk)``: a chunk
+    starts from the last markers of the nearest earlier chunks that have them."""
+    ck = [*keys, "_chunk"]
+    d = per_t.withColumn("_chunk", F.floor(F.col("t") / F.lit(chunk_ns)).cast("bigint")).repartition(*ck)
+    w = Window.partitionBy(*ck).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for n in names:
+        d = d.withColumn(f"_c_{n}", F.last(f"_m_{n}", ignorenulls=True).over(w))
+    last = d.groupBy(*ck).agg(*[F.max_by(f"_m_{n}", F.when(F.col(f"_m_{n}").isNotNull(), F.col("t"))).alias(f"_l_{n}")
+                                for n in names])
+    wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*ck, *[F.last(f"_l_{n}", ignorenulls=True).over(wc).alias(f"_k_{n}") for n in names])
+    d = null_safe_join(d, carry, ck, "left")
+    for n in names:
+        d = d.withColumn(f"_c_{n}", F.coalesce(f"_c_{n}", f"_k_{n}")).drop(f"_k_{n}")
+    d = lead_across_chunks(d.drop("_chunk"), keys, ["t"], ["t"], chunk_ns, partitioned=True)
+    return d.withColumnRenamed("next_t", "_next").drop("_has_next")
+
+
 def clip(df: DataFrame, lo: Column, hi: Column, ts: str = "ts", end: str = "end") -> DataFrame:
     """Keep the part of each interval inside ``[lo, hi)``; rows left with no length are dropped."""
     return (df.withColumn(ts, F.greatest(F.col(ts), lo)).withColumn(end, F.least(F.col(end), hi))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spantrail.operators.intervals import (interval_join, lag_across_chunks, lead_across_chunks, point_in_interval,
-                                           sweep_segments)
+from spantrail.operators.intervals import (chunk_ns_for, interval_join, lag_across_chunks, lead_across_chunks,
+                                           point_in_interval, sweep_segments)
 from spantrail.plans.bounds import trace_bounds
 from spantrail.sources.corpus import Corpus
 
@@ -72,18 +72,10 @@ def leading_intervals(counters: DataFrame, bounds: DataFrame) -> DataFrame:
                      "value", "next_value", "delta_value")
 
 
-# Inputs larger than this (planner estimate) are processed per time chunk of a track.
-CHUNKED_INPUT_BYTES = 32 << 30
-
-
 def counter_chunk_ns(df: DataFrame) -> int | None:
-    """Chunk length for per-track counter windows: ``spantrail.counters.chunkSeconds`` if set
-    (0 is off), else one-minute chunks for inputs estimated above 32 GiB, else none."""
-    conf = df.sparkSession.conf.get("spantrail.counters.chunkSeconds", None)
-    if conf is not None:
-        return int(float(conf) * 1_000_000_000) or None
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return 60_000_000_000 if size > CHUNKED_INPUT_BYTES else None
+    """Chunk length for per-track counter windows (``spantrail.counters.chunkSeconds`` or the
+    size rule)."""
+    return chunk_ns_for(df, "spantrail.counters.chunkSeconds")
 
 
 def _leading_intervals_chunked(counters: DataFrame, bounds: DataFrame, chunk_ns: int) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spantrail.operators.intervals import chunked_running_sum, explode_bins, lead_across_chunks
+from spantrail.operators.intervals import chunk_ns_for, chunked_running_sum, explode_bins, lead_across_chunks
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.sources.corpus import Corpus
 
@@ -37,18 +37,9 @@ TRANSITION_FIELDS = ["trace_id", "ts", "cpu", "event", "common_pid", "prev_pid",
                      "target_pid", "in_irq"]
 
 
-# Inputs larger than this (planner estimate) are processed per time chunk of a CPU.
-CHUNKED_INPUT_BYTES = 32 << 30
-
-
 def cpu_chunk_ns(df: DataFrame) -> int | None:
-    """Chunk length for per-CPU windows: ``spantrail.sched.chunkSeconds`` if set (0 is off),
-    else one-minute chunks for inputs the planner estimates above 32 GiB, else none."""
-    conf = df.sparkSession.conf.get("spantrail.sched.chunkSeconds", None)
-    if conf is not None:
-        return int(float(conf) * 1_000_000_000) or None
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return 60_000_000_000 if size > CHUNKED_INPUT_BYTES else None
+    """Chunk length for per-CPU windows (``spantrail.sched.chunkSeconds`` or the size rule)."""
+    return chunk_ns_for(df, "spantrail.sched.chunkSeconds")
 
 
 def sched_runs(sched_events: DataFrame) -> DataFrame:
@@ -132,13 +123,8 @@ def thread_states(sched_events: DataFrame) -> DataFrame:
 
 
 def thread_chunk_ns(df: DataFrame) -> int | None:
-    """Chunk length for per-thread windows: ``spantrail.threads.chunkSeconds`` if set (0 is
-    off), else one-minute chunks for inputs the planner estimates above 32 GiB, else none."""
-    conf = df.sparkSession.conf.get("spantrail.threads.chunkSeconds", None)
-    if conf is not None:
-        return int(float(conf) * 1_000_000_000) or None
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return 60_000_000_000 if size > CHUNKED_INPUT_BYTES else None
+    """Chunk length for per-thread windows (``spantrail.threads.chunkSeconds`` or the size rule)."""
+    return chunk_ns_for(df, "spantrail.threads.chunkSeconds")
 
 
 def _thread_states_chunked(tr: DataFrame, order: list[str], chunk_ns: int) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spantrail.operators.intervals import chunk_ns_for
 from spantrail.operators.stacks import match_stack, match_stack_chunked
 from spantrail.sources.corpus import Corpus
 
@@ -56,25 +57,11 @@ def slice_tokens(events: DataFrame) -> DataFrame:
             .select(*TRACK, "item", "ph", *payload, "_k._t", "_k._o1", "_k._o2", "_k._o3", "_k.delta"))
 
 
-# Inputs larger than this (planner estimate) are paired per time chunk of a track.
-CHUNKED_INPUT_BYTES = 32 << 30
-DEFAULT_CHUNK_NS = 60_000_000_000
-
-
 def track_chunk_ns(events: DataFrame) -> int | None:
-    """Chunk length for pairing, or None for one pass per track.
-
-    ``spantrail.slices.chunkSeconds`` in the session overrides the choice (0 turns chunks off).
-    Otherwise small inputs use one pass per track (fewest stages), and inputs the planner
-    estimates above :data:`CHUNKED_INPUT_BYTES` use one-minute chunks, so a thread carrying a
-    large share of all records is still split across tasks.
-    """
-    conf = events.sparkSession.conf.get("spantrail.slices.chunkSeconds", None)
-    if conf is not None:
-        seconds = float(conf)
-        return int(seconds * 1_000_000_000) if seconds > 0 else None
-    size = events._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return DEFAULT_CHUNK_NS if int(str(size)) > CHUNKED_INPUT_BYTES else None
+    """Chunk length for pairing, or None for one pass per track: set by
+    ``spantrail.slices.chunkSeconds``, else chosen from the planner's size estimate
+    (:func:`spantrail.operators.intervals.chunk_ns_for`)."""
+    return chunk_ns_for(events, "spantrail.slices.chunkSeconds")
 
 
 def build_slices(events: DataFrame, deduplicated: bool = False,

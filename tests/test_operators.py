@@ -160,3 +160,26 @@ def test_counter_intervals_by_time_chunk_equal_single_pass(spark, data_root):
         chunked = sorted((tuple(r) for r in leading_intervals(counters, bounds).collect()), key=str)
         spark.conf.unset("spantrail.counters.chunkSeconds")
         assert single == chunked
+
+
+def test_sweep_by_time_chunk_equals_single_pass(spark, data_root):
+    import os
+
+    from spantrail.plans.counters import cpu_frequency_idle_states
+
+    a = spark.createDataFrame([(3, 600, 700, 1), (3, 1390, 1500, 6)], "k long, ts long, end long, value long")
+    b = spark.createDataFrame([(3, 50, 150, 2), (3, 550, 600, 3), (3, 600, 650, 4), (3, 900, 1400, 5)],
+                              "k long, ts long, end long, value long")
+    spark.conf.set("spantrail.sweep.chunkSeconds", "0.0000001")
+    chunked = rows(sweep_segments({"a": a, "b": b}, ["k"]), "ts", "end", "a", "b")
+    spark.conf.set("spantrail.sweep.chunkSeconds", "0")
+    single = rows(sweep_segments({"a": a, "b": b}, ["k"]), "ts", "end", "a", "b")
+    assert chunked == single
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        spark.conf.set("spantrail.sweep.chunkSeconds", "0")
+        one = sorted((tuple(r) for r in cpu_frequency_idle_states(spark, d).collect()), key=str)
+        spark.conf.set("spantrail.sweep.chunkSeconds", "0.2")
+        many = sorted((tuple(r) for r in cpu_frequency_idle_states(spark, d).collect()), key=str)
+        assert one == many
+    spark.conf.unset("spantrail.sweep.chunkSeconds")
