@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spantrail.functions.text import glob, normalize_name
 from spantrail.operators.aggregates import exact_percentiles
-from spantrail.operators.intervals import (explode_bins, interval_join, merge_intervals, overlap_count,
+from spantrail.operators.intervals import (asof_backward, explode_bins, interval_join, merge_intervals, overlap_count,
                                            point_in_interval)
 from spantrail.operators.trees import with_self
 from spantrail.plans.bounds import close_open, trace_bounds
@@ -404,17 +404,10 @@ def slice_rss_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     left = s.filter(F.col("depth") == 0).select("trace_id", "slice_seq", "pid", "ts")
     right = (import_counters(c.counter_samples)[0].filter(F.col("name") == "mem.rss.anon")
              .select("trace_id", "pid", "ts", "value"))
-    u = (left.select("trace_id", "pid", "ts", F.lit(1).alias("_side"), F.lit(None).cast("double").alias("_v"),
-                     "slice_seq", F.lit(None).cast("struct<ts:bigint,value:double>").alias("_r"))
-         .unionByName(right.select("trace_id", "pid", "ts", F.lit(0).alias("_side"), F.col("value").alias("_v"),
-                                   F.lit(None).cast("bigint").alias("slice_seq"),
-                                   F.struct("ts", "value").alias("_r"))))
-    # Samples sort before slices at equal time (inclusive) and by value, so the largest wins ties.
-    w = Window.partitionBy("trace_id", "pid").orderBy("ts", "_side", "_v", "slice_seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    a = u.withColumn("_asof", F.last("_r", ignorenulls=True).over(w)).filter(F.col("_side") == 1)
-    return a.select("trace_id", "slice_seq", "pid", "ts", F.col("_asof.value").alias("rss_anon"),
-                    F.col("_asof.ts").alias("rss_ts"))
+    # At equal time samples come first (inclusive) and the largest value wins.
+    a = asof_backward(left, right, ["trace_id", "pid"], ["value"], ["slice_seq"], tie=["value"])
+    return a.select("trace_id", "slice_seq", "pid", "ts", F.col("asof_value").alias("rss_anon"),
+                    F.col("asof_ts").alias("rss_ts"))
 
 
 # Context, pivots and declarative metrics ---------------------------------------------------

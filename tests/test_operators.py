@@ -183,3 +183,18 @@ def test_sweep_by_time_chunk_equals_single_pass(spark, data_root):
         many = sorted((tuple(r) for r in cpu_frequency_idle_states(spark, d).collect()), key=str)
         assert one == many
     spark.conf.unset("spantrail.sweep.chunkSeconds")
+
+
+def test_asof_slice_memory_by_time_chunk_equals_single_pass(spark, data_root):
+    import os
+
+    from spantrail.plans.slice_reports import slice_rss_asof
+
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        spark.conf.set("spantrail.asof.chunkSeconds", "0")
+        one = sorted((tuple(r) for r in slice_rss_asof(spark, d).collect()), key=str)
+        spark.conf.set("spantrail.asof.chunkSeconds", "0.25")
+        many = sorted((tuple(r) for r in slice_rss_asof(spark, d).collect()), key=str)
+        assert one == many
+    spark.conf.unset("spantrail.asof.chunkSeconds")
