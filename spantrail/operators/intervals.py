@@ -176,13 +176,31 @@ def merge_intervals(df: DataFrame, keys: list[str], ts: str = "ts", end: str = "
     """Union of intervals per key, joining gaps of at most ``epsilon``.
 
     Returns ``keys, ts, end, n`` with one row per merged period. A row starts a new period when
-    its start exceeds the largest earlier end by more than ``epsilon`` (gap grouping).
+    its start exceeds the largest earlier end by more than ``epsilon`` (gap grouping). For large
+    inputs (``spantrail.merge.chunkSeconds`` or the size rule) the largest earlier end is taken
+    per ``(key, time chunk)`` together with the largest end of all earlier chunks, and period
+    numbers are a chunked running sum, so one busy key is not one task.
     """
     order = order or []
-    w = Window.partitionBy(*keys).orderBy(ts, *order)
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    g = (df.withColumn("_new", F.when(prev_end.isNull() | (F.col(ts) > prev_end + epsilon), 1).otherwise(0))
-         .withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    chunk_ns = chunk_ns_for(df, "spantrail.merge.chunkSeconds")
+    if chunk_ns:
+        ck = [*keys, "_chunk"]
+        d = df.withColumn("_chunk", F.floor(F.col(ts) / F.lit(chunk_ns)).cast("bigint")).repartition(*ck)
+        w = Window.partitionBy(*ck).orderBy(ts, *order)
+        d = d.withColumn("_lprev", F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        mx = d.groupBy(*ck).agg(F.max(end).alias("_cmax"))
+        wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        carry = mx.select(*ck, F.max("_cmax").over(wc).alias("_kprev"))
+        d = null_safe_join(d, carry, ck, "left")
+        prev_end = F.greatest(F.col("_lprev"), F.col("_kprev"))
+        d = d.withColumn("_new", F.when(prev_end.isNull() | (F.col(ts) > prev_end + epsilon), 1).otherwise(0))
+        g = chunked_running_sum(d.drop("_chunk", "_lprev", "_kprev"), keys, ts, "_new", "_grp", order=order,
+                                chunk_ns=chunk_ns)
+    else:
+        w = Window.partitionBy(*keys).orderBy(ts, *order)
+        prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        g = (df.withColumn("_new", F.when(prev_end.isNull() | (F.col(ts) > prev_end + epsilon), 1).otherwise(0))
+             .withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     return g.groupBy(*keys, "_grp").agg(F.min(ts).alias("ts"), F.max(end).alias("end"),
                                         F.count(F.lit(1)).alias("n")).drop("_grp")
 

@@ -198,3 +198,25 @@ def test_asof_slice_memory_by_time_chunk_equals_single_pass(spark, data_root):
         many = sorted((tuple(r) for r in slice_rss_asof(spark, d).collect()), key=str)
         assert one == many
     spark.conf.unset("spantrail.asof.chunkSeconds")
+
+
+def test_merge_by_time_chunk_equals_single_pass(spark, data_root):
+    import os
+
+    from spantrail.plans.slice_reports import busy_interval_merge
+
+    iv = spark.createDataFrame([(1, a, a + d) for a, d in [(1, 4), (2, 4), (10, 3), (14, 2), (20, 3), (26, 2),
+                                                           (30, 4), (31, 2), (40, 30), (69, 1), (90, 1)]],
+                               "k long, ts long, end long")
+    spark.conf.set("spantrail.merge.chunkSeconds", "0.000000007")
+    chunked = rows(merge_intervals(iv, ["k"], epsilon=1), "ts", "end", "n")
+    spark.conf.set("spantrail.merge.chunkSeconds", "0")
+    assert chunked == rows(merge_intervals(iv, ["k"], epsilon=1), "ts", "end", "n")
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        spark.conf.set("spantrail.merge.chunkSeconds", "0")
+        one = sorted((tuple(r) for r in busy_interval_merge(spark, d).collect()), key=str)
+        spark.conf.set("spantrail.merge.chunkSeconds", "0.3")
+        many = sorted((tuple(r) for r in busy_interval_merge(spark, d).collect()), key=str)
+        assert one == many
+    spark.conf.unset("spantrail.merge.chunkSeconds")
