@@ -32,20 +32,37 @@ DEFAULT_CHUNK_NS = 60_000_000_000
 MARKER_BIN = -(2 ** 62)
 
 
-# Inputs larger than this (planner estimate) are processed per time chunk of a key.
+# Inputs larger than this (bytes of input files) are processed per time chunk of a key.
 CHUNKED_INPUT_BYTES = 32 << 30
 DEFAULT_KEY_CHUNK_NS = 60_000_000_000
 
 
+_INPUT_BYTES: dict[tuple[str, ...], int] = {}
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads (cached per file set). Unlike the optimizer's
+    estimate, which grows without bound through explodes and joins, this is the real input."""
+    files = tuple(sorted(df.inputFiles()))
+    if files not in _INPUT_BYTES:
+        jvm = df.sparkSession._jvm
+        conf = df.sparkSession._jsc.hadoopConfiguration()
+        total = 0
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        _INPUT_BYTES[files] = total
+    return _INPUT_BYTES[files]
+
+
 def chunk_ns_for(df: DataFrame, setting: str) -> int | None:
     """Time-chunk length for per-key windows over ``df``: the session setting ``setting`` in
-    seconds if present (0 turns chunks off), else one-minute chunks when the planner estimates
-    ``df`` above :data:`CHUNKED_INPUT_BYTES`, else None (one window partition per key)."""
+    seconds if present (0 turns chunks off), else one-minute chunks when the files ``df`` reads
+    exceed :data:`CHUNKED_INPUT_BYTES`, else None (one window partition per key)."""
     conf = df.sparkSession.conf.get(setting, None)
     if conf is not None:
         return int(float(conf) * 1_000_000_000) or None
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return DEFAULT_KEY_CHUNK_NS if size > CHUNKED_INPUT_BYTES else None
+    return DEFAULT_KEY_CHUNK_NS if input_bytes(df) > CHUNKED_INPUT_BYTES else None
 
 
 def explode_bins(df: DataFrame, start: str, end: str, width: int, out: str = "_bin") -> DataFrame:

@@ -59,7 +59,7 @@ def slice_tokens(events: DataFrame) -> DataFrame:
 
 def track_chunk_ns(events: DataFrame) -> int | None:
     """Chunk length for pairing, or None for one pass per track: set by
-    ``spantrail.slices.chunkSeconds``, else chosen from the planner's size estimate
+    ``spantrail.slices.chunkSeconds``, else chosen from the size of the input files
     (:func:`spantrail.operators.intervals.chunk_ns_for`)."""
     return chunk_ns_for(events, "spantrail.slices.chunkSeconds")
 

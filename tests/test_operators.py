@@ -220,3 +220,19 @@ def test_merge_by_time_chunk_equals_single_pass(spark, data_root):
         many = sorted((tuple(r) for r in busy_interval_merge(spark, d).collect()), key=str)
         assert one == many
     spark.conf.unset("spantrail.merge.chunkSeconds")
+
+
+def test_chunk_rule_uses_real_input_size(spark, tiny):
+    from spantrail.operators.intervals import chunk_ns_for, input_bytes
+    from spantrail.plans import cpu
+    from spantrail.plans.bounds import trace_bounds
+    from spantrail.sources.corpus import Corpus
+
+    c = Corpus(spark, tiny)
+    derived = cpu.run_cycles(cpu.finished_runs(c.sched_events), cpu.frequency_intervals(c, trace_bounds(c)))
+    # Explodes and joins make the optimizer's estimate huge; the files read are small.
+    assert 0 < input_bytes(derived) < 10 << 20
+    assert chunk_ns_for(derived, "spantrail.test.unset") is None
+    spark.conf.set("spantrail.test.forced", "2")
+    assert chunk_ns_for(derived, "spantrail.test.forced") == 2_000_000_000
+    spark.conf.unset("spantrail.test.forced")
