@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from spantrail.functions.text import glob, normalize_name
 from spantrail.operators.aggregates import exact_percentiles
-from spantrail.operators.intervals import (asof_backward, explode_bins, interval_join, merge_intervals, overlap_count,
-                                           point_in_interval)
+from spantrail.operators.intervals import (asof_backward, chunk_ns_for, chunked_running_sum, explode_bins,
+                                           interval_join, lag_across_chunks, lead_across_chunks, merge_intervals,
+                                           overlap_count, point_in_interval)
 from spantrail.operators.trees import with_self
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.processes import process_lifetimes, slice_context
@@ -459,15 +460,20 @@ def flatten_slices(slices: DataFrame, windows: DataFrame) -> DataFrame:
     start, end_w``. Slices starting before the window are dropped with their descendants, and
     slices are cut at the window end. A start hands ownership to the slice and an end hands it
     back to the parent; at equal times ends apply before starts, deepest end first and shallowest
-    start first, so the last event at a time decides the owner from then on.
+    start first, so the last event at a time decides the owner from then on. When a job reads a
+    lot of input (``spantrail.flatten.chunkSeconds`` or the size rule) the ownership sweep and
+    the merging of pieces into runs work per time chunk, with what crosses chunk borders carried
+    by the chunked operators.
     """
+    chunk_ns = chunk_ns_for(slices, "spantrail.flatten.chunkSeconds")
     s = slices.join(windows, "trace_id")
-    w_root = Window.partitionBy(*TRACK).orderBy("ts", "slice_seq")
-    s = s.withColumn("root_seq", F.last(F.when(F.col("depth") == 0, F.col("slice_seq")), ignorenulls=True)
-                     .over(w_root.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # The root of each slice is the latest top-level slice that began at or before it.
+    w_root = Window.partitionBy(*TRACK).orderBy("ts", "slice_seq").rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)
+    root = F.struct(F.col("slice_seq").alias("seq"), F.col("ts").alias("ts"))
+    r = F.last(F.when(F.col("depth") == 0, root), ignorenulls=True).over(w_root)
+    s = s.withColumn("_r", r).withColumn("root_seq", F.col("_r.seq")).withColumn("_root_ts", F.col("_r.ts"))
     # A root that begins before the window takes its whole subtree with it.
-    s = s.withColumn("_root_ts", F.last(F.when(F.col("depth") == 0, F.col("ts")), ignorenulls=True)
-                     .over(w_root.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     s = (s.filter((F.col("_root_ts") >= F.col("start")) & (F.col("ts") < F.col("end_w")))
          .withColumn("end", F.least("end", "end_w")).filter(F.col("end") > F.col("ts")))
     owner = F.struct(F.col("slice_seq").alias("seq"), F.col("root_seq").alias("root"))
@@ -478,16 +484,23 @@ def flatten_slices(slices: DataFrame, windows: DataFrame) -> DataFrame:
         F.struct(F.col("end").alias("t"), F.lit(0).alias("kind"), (-F.col("depth")).alias("o"),
                  F.when(F.col("depth") > 0, parent).otherwise(no_owner).alias("owner")))).alias("e")).select(
         *TRACK, "e.*")
-    per_t = (ev.repartition(*TRACK).groupBy(*TRACK, "t")
-             .agg(F.max_by("owner", F.struct("kind", "o")).alias("owner")))
-    w = Window.partitionBy(*TRACK).orderBy("t")
-    pieces = per_t.select(*TRACK, F.col("t").alias("ts"), F.lead("t").over(w).alias("_next"), "owner").filter(
-        F.col("_next").isNotNull() & (F.col("_next") > F.col("ts")))
-    # Merge consecutive pieces with the same owner into one run.
-    changed = ~F.lag("owner").over(w.orderBy("ts")).eqNullSafe(F.col("owner"))
-    runs = (pieces.withColumn("_chg", F.coalesce(changed, F.lit(True)).cast("int"))
-            .withColumn("_run", F.sum("_chg").over(Window.partitionBy(*TRACK).orderBy("ts")
-                                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    per_t = ev.groupBy(*TRACK, "t").agg(F.max_by("owner", F.struct("kind", "o")).alias("owner"))
+    if chunk_ns:
+        n = lead_across_chunks(per_t, TRACK, ["t"], ["t"], chunk_ns)
+        pieces = n.select(*TRACK, F.col("t").alias("ts"), F.col("next_t").alias("_next"), "owner").filter(
+            F.col("_next").isNotNull() & (F.col("_next") > F.col("ts")))
+        p = lag_across_chunks(pieces, TRACK, ["ts"], ["owner"], chunk_ns)
+        p = p.withColumn("_chg", F.coalesce(~F.col("prev_owner").eqNullSafe(F.col("owner")), F.lit(True)).cast("int"))
+        runs = chunked_running_sum(p.drop("prev_owner"), TRACK, "ts", "_chg", "_run", chunk_ns=chunk_ns)
+    else:
+        w = Window.partitionBy(*TRACK).orderBy("t")
+        pieces = per_t.select(*TRACK, F.col("t").alias("ts"), F.lead("t").over(w).alias("_next"), "owner").filter(
+            F.col("_next").isNotNull() & (F.col("_next") > F.col("ts")))
+        # Merge consecutive pieces with the same owner into one run.
+        changed = ~F.lag("owner").over(w.orderBy("ts")).eqNullSafe(F.col("owner"))
+        runs = (pieces.withColumn("_chg", F.coalesce(changed, F.lit(True)).cast("int"))
+                .withColumn("_run", F.sum("_chg").over(Window.partitionBy(*TRACK).orderBy("ts")
+                                                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     out = runs.groupBy(*TRACK, "_run").agg(F.min("ts").alias("ts"), F.max("_next").alias("_end"),
                                            F.first("owner").alias("owner"))
     return out.select(*TRACK, "ts", (F.col("_end") - F.col("ts")).alias("dur"),

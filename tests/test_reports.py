@@ -72,3 +72,14 @@ def test_self_time_by_state_conserves_flattened_time(spark, tiny):
     flat = {r.trace_id: r.t for r in flat_slice_timeline(spark, tiny).filter(F.col("slice_seq").isNotNull())
             .groupBy("trace_id").agg(F.sum("dur").alias("t")).collect()}
     assert by_state == flat
+
+
+def test_flattening_by_time_chunk_equals_single_pass(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        spark.conf.set("spantrail.flatten.chunkSeconds", "0")
+        one = sorted((tuple(r) for r in flat_slice_timeline(spark, d).collect()), key=str)
+        spark.conf.set("spantrail.flatten.chunkSeconds", "0.5")
+        many = sorted((tuple(r) for r in flat_slice_timeline(spark, d).collect()), key=str)
+        assert one == many
+    spark.conf.unset("spantrail.flatten.chunkSeconds")
