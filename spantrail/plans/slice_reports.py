@@ -102,17 +102,29 @@ def approx_slice_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 # Overlaps, merges and buckets --------------------------------------------------------------
 
 def overlap_check(slices: DataFrame) -> DataFrame:
+    """Per track: whether a top-level slice starts before the largest end of earlier ones (an
+    open slice never ends). For large inputs (``spantrail.overlap.chunkSeconds`` or the size
+    rule) the largest earlier end is taken per time chunk plus the largest of earlier chunks."""
     top = slices.filter(F.col("depth") == 0).withColumn(
-        "_end", F.when(F.col("dur") >= 0, F.col("ts") + F.col("dur")))
-    w = Window.partitionBy(*TRACK).orderBy("ts", "slice_seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # An open slice never ends, so anything after it overlaps it.
-    prev_open = F.max(F.when(F.col("dur") < 0, 1).otherwise(0)).over(before)
-    prev_end = F.max("_end").over(before)
-    hit = (F.coalesce(prev_open, F.lit(0)) == 1) | (F.col("ts") < prev_end)
-    return top.withColumn("_hit", hit).groupBy(*TRACK).agg(
-        F.max(F.col("_hit").cast("int")).cast("boolean").alias("has_overlaps"), F.count(F.lit(1)).alias("n_slices")) \
-        .select(*TRACK, F.coalesce("has_overlaps", F.lit(False)).alias("has_overlaps"), "n_slices")
+        "_end", F.when(F.col("dur") >= 0, F.col("ts") + F.col("dur")).otherwise(F.lit(2 ** 62)))
+    chunk_ns = chunk_ns_for(slices, "spantrail.overlap.chunkSeconds")
+    if chunk_ns:
+        ck = [*TRACK, "_chunk"]
+        top = top.withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ns)).cast("bigint")).repartition(*ck)
+        w = Window.partitionBy(*ck).orderBy("ts", "slice_seq").rowsBetween(Window.unboundedPreceding, -1)
+        top = top.withColumn("_lprev", F.max("_end").over(w))
+        mx = top.groupBy(*ck).agg(F.max("_end").alias("_cmax"))
+        wc = Window.partitionBy(*TRACK).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        carry = mx.select(*[F.col(k).alias(f"_c_{k}") for k in ck], F.max("_cmax").over(wc).alias("_kprev"))
+        cond = [top[k].eqNullSafe(carry[f"_c_{k}"]) for k in ck]
+        top = top.join(carry, cond, "left")
+        prev_end = F.greatest(F.col("_lprev"), F.col("_kprev"))
+    else:
+        w = Window.partitionBy(*TRACK).orderBy("ts", "slice_seq").rowsBetween(Window.unboundedPreceding, -1)
+        prev_end = F.max("_end").over(w)
+    hit = F.coalesce(F.col("ts") < prev_end, F.lit(False))
+    return top.withColumn("_hit", hit.cast("int")).groupBy(*TRACK).agg(
+        F.max("_hit").cast("boolean").alias("has_overlaps"), F.count(F.lit(1)).alias("n_slices"))
 
 
 def slice_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,30 @@ def test_flattening_by_time_chunk_equals_single_pass(spark, data_root):
         many = sorted((tuple(r) for r in flat_slice_timeline(spark, d).collect()), key=str)
         assert one == many
     spark.conf.unset("spantrail.flatten.chunkSeconds")
+
+
+def test_overlap_check_by_time_chunk_equals_single_pass(spark, data_root):
+    from spantrail.plans.slice_reports import slice_overlap_check
+
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        spark.conf.set("spantrail.overlap.chunkSeconds", "0")
+        one = sorted((tuple(r) for r in slice_overlap_check(spark, d).collect()), key=str)
+        spark.conf.set("spantrail.overlap.chunkSeconds", "0.4")
+        many = sorted((tuple(r) for r in slice_overlap_check(spark, d).collect()), key=str)
+        assert one == many
+    spark.conf.unset("spantrail.overlap.chunkSeconds")
+
+
+def test_overlap_check_flags_overlaps_in_both_modes(spark):
+    from spantrail.plans.slice_reports import overlap_check
+
+    # Made-up top-level slices: track 1 overlaps, track 2 only touches, track 3 follows an open slice.
+    rows = [(1, 1, 1, 1, 0, 10, 0), (1, 2, 1, 1, 5, 10, 0), (1, 3, 1, 2, 0, 10, 0), (1, 4, 1, 2, 10, 5, 0),
+            (1, 5, 1, 3, 0, -1, 0), (1, 6, 1, 3, 2_000_000_000, 1, 0)]
+    slices = spark.createDataFrame(rows, "trace_id long, slice_seq long, pid long, tid long, ts long, dur long, depth int")
+    for mode in ("0", "0.5"):
+        spark.conf.set("spantrail.overlap.chunkSeconds", mode)
+        got = {r.tid: (r.has_overlaps, r.n_slices) for r in overlap_check(slices).collect()}
+        assert got == {1: (True, 2), 2: (False, 2), 3: (True, 2)}
+    spark.conf.unset("spantrail.overlap.chunkSeconds")
