@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spantrail.operators.aggregates import exact_percentiles
-from spantrail.operators.intervals import point_in_interval
+from spantrail.operators.intervals import asof_backward, point_in_interval
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.sched import thread_states
 from spantrail.plans.slice_reports import state_time_per_slice
@@ -110,16 +110,14 @@ def web_scroll_jank(spark: SparkSession, data_dir: str, vsync: int = VSYNC_NS) -
 
 
 def forward_asof(points: DataFrame, targets: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    """For each point, the first target of the same keys at or after its ``ts`` (ties: the
-    target's order columns ``ts, seq``). Union, then carry backwards in descending time order."""
-    t = targets.select(*keys, "ts", F.lit(0).alias("_side"), F.col("seq").alias("_seq"),
-                       F.struct(*payload).alias("_t"))
-    p = points.select(*keys, "ts", F.lit(1).alias("_side"), F.col("seq").alias("_seq"),
-                      F.lit(None).cast(t.schema["_t"].dataType).alias("_t"))
-    w = Window.partitionBy(*keys).orderBy(F.col("ts").desc(), F.col("_side").desc(), F.col("_seq").desc())
-    u = t.unionByName(p).withColumn("_next", F.last("_t", ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return u.filter(F.col("_side") == 1).select(*keys, "ts", F.col("_seq").alias("seq"), "_next.*")
+    """For each point (``keys, ts, seq``), the first target of the same keys at or after its
+    ``ts`` (ties: the smallest target ``seq``). It is the backward as-of lookup on negated time,
+    so it shares that operator's chunked mode for busy keys."""
+    p = points.select(*keys, (-F.col("ts")).alias("ts"), F.col("seq").alias("_pseq"))
+    t = targets.select(*keys, (-F.col("ts")).alias("ts"), (-F.col("seq")).alias("_neg_seq"), *payload)
+    a = asof_backward(p.select(*keys, "ts", "_pseq"), t, keys, payload, ["_pseq"], tie=["_neg_seq"])
+    return a.select(*keys, (-F.col("ts")).alias("ts"), F.col("_pseq").alias("seq"),
+                    *[F.col(f"asof_{c}").alias(c) for c in payload])
 
 
 def web_input_stages(spark: SparkSession, data_dir: str) -> DataFrame:

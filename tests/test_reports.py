@@ -110,3 +110,17 @@ def test_overlap_check_flags_overlaps_in_both_modes(spark):
         got = {r.tid: (r.has_overlaps, r.n_slices) for r in overlap_check(slices).collect()}
         assert got == {1: (True, 2), 2: (False, 2), 3: (True, 2)}
     spark.conf.unset("spantrail.overlap.chunkSeconds")
+
+
+def test_forward_asof_picks_first_target_at_or_after(spark):
+    from spantrail.plans.frames import forward_asof
+
+    points = spark.createDataFrame([(1, 10, 1), (1, 20, 2), (1, 35, 3), (2, 5, 4)], "k long, ts long, seq long")
+    # Made-up targets; two share ts 20, where the smaller seq wins.
+    targets = spark.createDataFrame([(1, 20, 8, "b"), (1, 20, 7, "a"), (1, 30, 9, "c"), (2, 1, 10, "d")],
+                                    "k long, ts long, seq long, v string")
+    for mode in ("0", "0.000000005"):
+        spark.conf.set("spantrail.asof.chunkSeconds", mode)
+        got = {r.seq: r.v for r in forward_asof(points, targets, ["k"], ["v"]).collect()}
+        assert got == {1: "a", 2: "a", 3: None, 4: None}
+    spark.conf.unset("spantrail.asof.chunkSeconds")
