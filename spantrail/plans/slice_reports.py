@@ -34,8 +34,20 @@ def _slices(spark: SparkSession, data_dir: str) -> tuple[Corpus, DataFrame]:
 # Rankings and statistics -------------------------------------------------------------------
 
 def top_longest(slices: DataFrame, k: int = 10) -> DataFrame:
-    w = Window.partitionBy(*TRACK).orderBy(F.col("dur").desc(), "ts", "slice_seq")
-    return (slices.filter(F.col("dur") >= 0).withColumn("rank", F.row_number().over(w))
+    """The ``k`` longest closed slices per thread (ties: earlier, then smaller slice_seq). For
+    large inputs (``spantrail.topk.chunkSeconds`` or the size rule) the top ``k`` of each time
+    chunk of a thread are kept first, so the final ranking per thread sees at most ``k`` rows
+    per chunk."""
+    order = [F.col("dur").desc(), "ts", "slice_seq"]
+    closed = slices.filter(F.col("dur") >= 0)
+    chunk_ns = chunk_ns_for(slices, "spantrail.topk.chunkSeconds")
+    if chunk_ns:
+        ck = [*TRACK, "_chunk"]
+        closed = closed.withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ns)).cast("bigint")).repartition(*ck)
+        closed = (closed.withColumn("_r", F.row_number().over(Window.partitionBy(*ck).orderBy(*order)))
+                  .filter(F.col("_r") <= k).drop("_r", "_chunk"))
+    w = Window.partitionBy(*TRACK).orderBy(*order)
+    return (closed.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
             .select(*TRACK, F.col("rank").cast("int"), "slice_seq", "name", "ts", "dur"))
 

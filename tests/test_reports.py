@@ -124,3 +124,16 @@ def test_forward_asof_picks_first_target_at_or_after(spark):
         got = {r.seq: r.v for r in forward_asof(points, targets, ["k"], ["v"]).collect()}
         assert got == {1: "a", 2: "a", 3: None, 4: None}
     spark.conf.unset("spantrail.asof.chunkSeconds")
+
+
+def test_top_longest_by_time_chunk_equals_single_pass(spark, data_root):
+    from spantrail.plans.slice_reports import top_longest_slices
+
+    for folder in ("sf0.001", "odd"):
+        d = os.path.join(data_root, folder)
+        spark.conf.set("spantrail.topk.chunkSeconds", "0")
+        one = sorted((tuple(r) for r in top_longest_slices(spark, d).collect()), key=str)
+        spark.conf.set("spantrail.topk.chunkSeconds", "0.3")
+        many = sorted((tuple(r) for r in top_longest_slices(spark, d).collect()), key=str)
+        assert one == many
+    spark.conf.unset("spantrail.topk.chunkSeconds")
