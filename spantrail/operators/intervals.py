@@ -338,7 +338,7 @@ def lag_across_chunks(df: DataFrame, keys: list[str], order: list[str], cols: li
 
 
 def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], payload: list[str],
-                  left_id: list[str], tie: list[str] | None = None) -> DataFrame:
+                  left_id: list[str], tie: list[str] | None = None, setting_ns: int | None = None) -> DataFrame:
     """For each left row, the latest right row of the same ``keys`` with ``ts`` at or before the
     left row's ``ts`` (ties on ``ts`` go to the largest ``tie`` values). Adds ``asof_<col>`` for
     each ``payload`` column of ``right`` (null when there is none).
@@ -346,19 +346,21 @@ def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], payload: l
     Both sides are unioned and the latest right row is carried forward with
     ``last(ignorenulls)``; right rows sort before left rows at equal time, so the match is
     inclusive. For large inputs (``spantrail.asof.chunkSeconds`` or the size rule) the carry runs
-    per ``(key, time chunk)`` and a chunk starts from the last right row of earlier chunks.
+    per ``(key, time chunk)`` and a chunk starts from the last right row of earlier chunks;
+    ``setting_ns`` passes a chunk length chosen by the caller.
     """
     tie = tie or []
     rstruct = F.struct(F.col("ts").alias("ts"), *[F.col(c).alias(c) for c in payload])
-    r = right.select(*keys, "ts", F.lit(0).alias("_side"), *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie)],
-                     rstruct.alias("_r"), *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_id])
+    # Left columns ride along through the union, so no join back onto the left side is needed.
     lcols = [c for c in left.columns if c not in keys and c != "ts"]
+    r = right.select(*keys, "ts", F.lit(0).alias("_side"), *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie)],
+                     rstruct.alias("_r"), *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols])
     l_ = left.select(*keys, "ts", F.lit(1).alias("_side"),
                      *[F.lit(None).cast(right.schema[c].dataType).alias(f"_tie{i}") for i, c in enumerate(tie)],
-                     F.lit(None).cast(r.schema["_r"].dataType).alias("_r"), *left_id)
+                     F.lit(None).cast(r.schema["_r"].dataType).alias("_r"), *lcols)
     u = r.unionByName(l_)
     order = ["ts", "_side", *[f"_tie{i}" for i in range(len(tie))], *left_id]
-    chunk_ns = chunk_ns_for(u, "spantrail.asof.chunkSeconds")
+    chunk_ns = setting_ns or chunk_ns_for(u, "spantrail.asof.chunkSeconds")
     if chunk_ns:
         ck = [*keys, "_chunk"]
         u = u.withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ns)).cast("bigint")).repartition(*ck)
@@ -371,9 +373,5 @@ def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], payload: l
     else:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         u = u.withColumn("_asof", F.last("_r", ignorenulls=True).over(w))
-    found = u.filter(F.col("_side") == 1).select(*keys, "ts", *left_id, F.col("_asof.ts").alias("asof_ts"),
-                                                *[F.col(f"_asof.{c}").alias(f"asof_{c}") for c in payload])
-    rest = [c for c in lcols if c not in left_id]
-    if rest:
-        found = found.join(left.select(*left_id, *rest), left_id)
-    return found
+    return u.filter(F.col("_side") == 1).select(*keys, "ts", *lcols, F.col("_asof.ts").alias("asof_ts"),
+                                               *[F.col(f"_asof.{c}").alias(f"asof_{c}") for c in payload])

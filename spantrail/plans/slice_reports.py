@@ -492,11 +492,16 @@ def flatten_slices(slices: DataFrame, windows: DataFrame) -> DataFrame:
     chunk_ns = chunk_ns_for(slices, "spantrail.flatten.chunkSeconds")
     s = slices.join(windows, "trace_id")
     # The root of each slice is the latest top-level slice that began at or before it.
-    w_root = Window.partitionBy(*TRACK).orderBy("ts", "slice_seq").rowsBetween(Window.unboundedPreceding,
-                                                                               Window.currentRow)
-    root = F.struct(F.col("slice_seq").alias("seq"), F.col("ts").alias("ts"))
-    r = F.last(F.when(F.col("depth") == 0, root), ignorenulls=True).over(w_root)
-    s = s.withColumn("_r", r).withColumn("root_seq", F.col("_r.seq")).withColumn("_root_ts", F.col("_r.ts"))
+    if chunk_ns:
+        roots = s.filter(F.col("depth") == 0).select(*TRACK, "ts", F.col("slice_seq").alias("root_seq"))
+        s = (asof_backward(s, roots, TRACK, ["root_seq"], ["slice_seq"], tie=["root_seq"], setting_ns=chunk_ns)
+             .withColumnRenamed("asof_root_seq", "root_seq").withColumnRenamed("asof_ts", "_root_ts"))
+    else:
+        w_root = Window.partitionBy(*TRACK).orderBy("ts", "slice_seq").rowsBetween(Window.unboundedPreceding,
+                                                                                   Window.currentRow)
+        root = F.struct(F.col("slice_seq").alias("seq"), F.col("ts").alias("ts"))
+        r = F.last(F.when(F.col("depth") == 0, root), ignorenulls=True).over(w_root)
+        s = s.withColumn("_r", r).withColumn("root_seq", F.col("_r.seq")).withColumn("_root_ts", F.col("_r.ts"))
     # A root that begins before the window takes its whole subtree with it.
     s = (s.filter((F.col("_root_ts") >= F.col("start")) & (F.col("ts") < F.col("end_w")))
          .withColumn("end", F.least("end", "end_w")).filter(F.col("end") > F.col("ts")))
