@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, until only stars are left; passes grow with the logarithm of the longest chain.
     Edges with a null end and loops are ignored.
     """
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") + F.col("b")).alias("ok"))
-    links = materialize(links.where("ok is not null and a <> b").select("a", "b").distinct())
+    links = edges.where("a is not null and b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = materialize(links.where("a <> b").distinct())
     seen = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -179,7 +179,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                 words = set().union(*texts)
                 if len(known) + len(words) > KNOWN_WORDS:
                     known.clear()
-                new = list(words - known.keys())
+                new = [w for w in words if w not in known]
                 first = len(known)
                 while first + len(new) > len(sums):
                     sums = np.concatenate([sums, np.zeros_like(sums)])

@@ -8,12 +8,15 @@ holds the most room below it, finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from array import array
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,64 +26,80 @@ from spantrail.session import materialize
 CAPACITY = 2048
 END_TOKEN = 1
 GROUP_PIECES = 8192
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
+READ_DOCS = 250           # documents whose new words are tokenized together
 
-# A token never spans the gap before a space that a visible character follows, so a text may be cut
-# there. Only a space between white space belongs to the run around it.
-INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-WORD_START = re.compile(r"(?= \S)")
+# How byte-level BPE cuts a text before merging, and the one token that stands for its own text.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text into stretches that tokenize alone as they do together.
+class WordTokenizer:
+    """Token ids of texts as little-endian 32-bit numbers.
 
-    All but the first stand for themselves with a space before them.
+    A token never spans the gap before a space that a visible character follows, so such a text can
+    be tokenized word by word. Words repeat: the ids of up to ``KNOWN_WORDS`` are kept. A text with
+    runs of white space that hold spaces is tokenized whole.
     """
-    if not INNER_SPACE.search(text):
-        return text.split(" ")
-    first, *rest = WORD_START.split(text)
-    return [first, *(w[1:] for w in rest)]
 
-
-def token_bytes(tokenizer):
-    """Function from a text to its token ids as little-endian 32-bit numbers.
-
-    Words repeat, so the ids of up to ``KNOWN_WORDS`` are kept instead of made again.
-    """
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def ids(text: str) -> bytes:
-        first, *rest = split_words(text)
-        try:
-            body = b"".join(map(known.__getitem__, rest))
-        except KeyError:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = list(set(rest) - known.keys())
-            known.update(zip(new, encode([" " + w for w in new])))
-            body = b"".join(map(known.__getitem__, rest))
-        return encode([first])[0] + body
-    return ids
-
-
-def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self.after_space = np.zeros(len(ranks) + 1, bool)
+        self.after_space[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
+        self.known: dict[str, bytes | None] = {}
+
+    def encode(self, text: str) -> bytes:
+        special = END_OF_TEXT in text
+        ids = self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace() and END_OF_TEXT not in w]
+        ids = self.encode("".join(" " + w for w in plain))
+        starts = np.flatnonzero(self.after_space[np.frombuffer(ids, np.uint32)]) * 4
+        if len(starts) == len(plain):
+            self.known.update((w, ids[i:j]) for w, i, j in zip(plain, starts.tolist(), [*starts[1:].tolist(), len(ids)]))
+        for w in new:
+            if w not in self.known:
+                # Nothing, or white space, after a space: the run it is in must be seen whole.
+                self.known[w] = self.encode(" " + w) if w and not w[0].isspace() else None
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split = [t.split(" ") for t in texts]
+        self._learn(set(chain.from_iterable(split)))
+        found = []
+        for text, (first, *rest) in zip(texts, split):
+            try:
+                found.append(self.encode(first) + b"".join(map(self.known.__getitem__, rest)))
+            except TypeError:  # a word that cannot be told without those around it
+                found.append(self.encode(text))
+        return found
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and ids of a byte-level BPE vocabulary: a base64 token and its id on each line."""
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(i) for token, i in map(bytes.split, f)}
+
+
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``) and cut each document every ``capacity`` tokens.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``. A null text is
-    empty, and an empty one is the end token alone. ``tokenizer_json`` is the content of a
-    tokenizer's file, so executors need no copy of it.
+    empty, and an empty one is the end token alone. ``ranks`` is a vocabulary as ``read_ranks``
+    gives it, so executors need no copy of its file.
     """
     def cut(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        ids, end = token_bytes(Tokenizer.from_str(tokenizer_json)), array("I", [end_token]).tobytes()
+        ids, end = WordTokenizer(ranks), array("I", [end_token]).tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                tokens = ids(text or "") + end
+            texts = batch["text"].tolist()
+            tokenized = chain.from_iterable(ids(texts[i:i + READ_DOCS]) for i in range(0, len(texts), READ_DOCS))
+            for doc_id, tokens in zip(batch["doc_id"], tokenized):
+                tokens += end
                 total = len(tokens) // 4
                 for start in range(0, total, capacity):
                     piece = tokens[4 * start:4 * (start + capacity)]
@@ -138,11 +157,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, seed: int = 0, group_piece
     return dealt.groupBy("_group").applyInPandas(fill, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``; the tokenizer defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as f:
-        return pack(token_pieces(docs, f.read()))
+def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Tokenize and pack ``docs``; the vocabulary defaults to ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack(token_pieces(docs, read_ranks(path)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
