@@ -157,7 +157,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
     copies = (mix_pieces(sized, **options).where("start = 0 and words > 0").groupBy("doc_id", "row")
-              .agg(F.count("*").alias("copies")).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+              .agg(F.count("*").alias("n")).groupBy("doc_id").agg(F.max("n").alias("_copies"))
               .withColumnRenamed("doc_id", "_id"))
     kept = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*(docs[c] for c in docs.columns))
+    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*docs.columns)
