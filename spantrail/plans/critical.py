@@ -12,7 +12,7 @@ from spantrail.operators.intervals import interval_join
 from spantrail.plans.async_flows import app_startups
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.processes import package_of, process_lifetimes, resolve_lifetime
-from spantrail.plans.sched import sched_runs, thread_states
+from spantrail.plans.sched import sched_runs, thread_states, transition_order
 from spantrail.plans.slice_reports import flatten_slices
 from spantrail.plans.slices import build_slices, distinct_events
 from spantrail.session import checkpoint_dir, materialize
@@ -23,7 +23,7 @@ MAX_HOPS = 1_000
 
 def waker_states(states: DataFrame) -> DataFrame:
     """Thread states with ``end`` and, for sleeping states, the thread whose wakeup ended them."""
-    w = Window.partitionBy("trace_id", "tid").orderBy("ts", "state")
+    w = Window.partitionBy("trace_id", "tid").orderBy(*transition_order())
     return states.withColumn("woken_by", F.when(F.lead("state").over(w).isin("R", "R+"),
                                                 F.lead("waker_tid").over(w)))
 

@@ -227,12 +227,20 @@ def thread_state_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
                           + F.col("other"))
 
 
+def transition_order() -> list:
+    """Order of a thread's states: at equal times those without length come first, and a thread is
+    blocked before it is runnable before it runs."""
+    step = F.when(F.col("state") == "Running", 2).when(F.col("state").isin("R", "R+"), 1).otherwise(0)
+    return [F.col("ts"), F.col("dur") != 0, step]
+
+
 def wakeup_latency(states: DataFrame) -> DataFrame:
     """Runs preceded by a touching runnable state, with the wait and the thread that woke it."""
-    w = Window.partitionBy("trace_id", "tid").orderBy("ts", "state")
+    order = transition_order()
+    w = Window.partitionBy("trace_id", "tid").orderBy(*order)
     s = states.withColumn("_grp", F.sum(F.when(F.col("state") == "Running", 1).otherwise(0)).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    wg = Window.partitionBy("trace_id", "tid", "_grp").orderBy("ts", "state").rowsBetween(
+    wg = Window.partitionBy("trace_id", "tid", "_grp").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     good_waker = F.when(F.col("waker_tid").isNotNull() & ~F.coalesce(F.col("irq_wake"), F.lit(False)),
                         F.col("waker_tid"))

@@ -137,3 +137,12 @@ def test_top_longest_by_time_chunk_equals_single_pass(spark, data_root):
         many = sorted((tuple(r) for r in top_longest_slices(spark, d).collect()), key=str)
         assert one == many
     spark.conf.unset("spantrail.topk.chunkSeconds")
+
+
+def test_activity_counts_every_event_once(spark, tiny):
+    from spantrail.plans.corpus_reports import trace_activity_counts
+
+    events = spark.read.parquet(f"{tiny}/trace_events.parquet").where("ph <> 'M'").select("trace_id", "seq", "tid").distinct()
+    found = trace_activity_counts(spark, tiny)
+    for condition in ("tid is null", "tid is not null"):
+        assert found.where(condition).agg({"n_events": "sum"}).first()[0] == events.where(condition).count()

@@ -53,3 +53,13 @@ def test_thread_states_by_time_chunk_equal_single_pass(spark, data_root):
         chunked = sorted(tuple(r) for r in thread_states(ev).collect())
         spark.conf.unset("spantrail.threads.chunkSeconds")
         assert single == chunked
+
+
+def test_a_thread_switched_out_and_woken_at_once_still_has_a_latency(spark):
+    from spantrail.plans.sched import wakeup_latency
+
+    rows = [(1, 7, 0, "Running", 10, 0, None, False), (1, 7, 10, "S", 0, None, None, False),
+            (1, 7, 10, "R", 5, None, 9, False), (1, 7, 15, "Running", -1, 0, None, False)]
+    states = spark.createDataFrame(rows, "trace_id long, tid long, ts long, state string, dur long, cpu int, waker_tid long, irq_wake boolean")
+    found = wakeup_latency(states).collect()
+    assert [(r.ts, r.latency, r.runnable_state, r.waker_tid) for r in found] == [(15, 5, "R", 9)]
