@@ -11,6 +11,7 @@ from spantrail.functions.text import glob
 from spantrail.operators.intervals import interval_join
 from spantrail.plans.async_flows import app_startups
 from spantrail.plans.bounds import close_open, trace_bounds
+from spantrail.plans.cpu import attribute_runs, thread_owners
 from spantrail.plans.processes import package_of, process_lifetimes, resolve_lifetime
 from spantrail.plans.sched import sched_runs, thread_states, transition_order
 from spantrail.plans.slice_reports import flatten_slices
@@ -142,9 +143,11 @@ def redact_by_package(spark: SparkSession, data_dir: str, package: str | None =
     events = kept.select(F.lit("event").alias("kind"), "trace_id", "ts", "dur", "pid", "tid", "name",
                          F.lit(None).cast("int").alias("cpu"))
     runs = sched_runs(c.sched_events).filter(F.col("tid") != 0)
-    owners = (c.process_records.filter(F.col("tid").isNotNull()).select("trace_id", "pid", "tid").distinct()
-              .join(mine.select("trace_id", "pid").distinct(), ["trace_id", "pid"], "left_semi"))
-    r = runs.join(owners.select("trace_id", "tid", F.col("pid").alias("_owner")), ["trace_id", "tid"], "left")
+    # Thread ids are reused, so the owner is the process lifetime that had the thread when the run began.
+    owned = attribute_runs(runs, thread_owners(c.process_records))
+    own = mine.select(F.col("trace_id").alias("_trace"), F.col("pid").alias("_owner"), F.col("start_ts").alias("_start")).distinct()
+    r = owned.join(own, (F.col("trace_id") == F.col("_trace")) & (F.col("pid") == F.col("_owner"))
+                   & F.col("start_ts").eqNullSafe(F.col("_start")), "left")
     mine_run = F.col("_owner").isNotNull()
     runs_out = r.select(F.lit("run").alias("kind"), "trace_id", "ts", "dur",
                         F.when(mine_run, F.col("_owner")).alias("pid"),

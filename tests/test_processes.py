@@ -47,3 +47,26 @@ def test_lifetimes_match_simulation(spark, data_root):
         got = {(r.trace_id, r.pid, r.start_ts, r.end_ts, r.ppid, r.uid, r.process_name, r.n_threads)
                for r in process_lifetimes(rec).collect()}
         assert got == simulate(rec.toPandas())
+
+
+def test_a_reused_thread_id_keeps_no_foreign_name(spark, tmp_path):
+    from spantrail.plans.critical import redact_by_package
+    from spantrail.sources.corpus import SCHEMAS as schemas
+
+    def write(table, rows):
+        columns = [c.split()[0] for c in schemas[table].replace("ARRAY<", "ARRAY").split(", ")]
+        values = [tuple(r.get(c) for c in columns) for r in rows]
+        spark.createDataFrame(values, schemas[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    # Made-up records: process 10 of one app exits and its id goes to another app.
+    person = {"trace_id": 1, "pid": 10, "tid": 10, "ppid": 1, "uid": 10001}
+    write("process_records", [person | {"ts": 0, "kind": "fork", "process_name": "com.mine"}, person | {"ts": 100, "kind": "exit"},
+                              person | {"ts": 200, "kind": "fork", "process_name": "com.other", "uid": 10002}])
+    switch = {"trace_id": 1, "cpu": 0, "event": "sched_switch", "common_pid": 0, "prev_prio": 120, "next_prio": 120, "prev_state": "S"}
+    into = {"prev_pid": 0, "prev_comm": "swapper/0", "next_pid": 10}
+    out = {"prev_pid": 10, "next_pid": 0, "next_comm": "swapper/0"}
+    write("sched_events", [switch | into | {"ts": 50, "next_comm": "mine"}, switch | out | {"ts": 60, "prev_comm": "mine"},
+                           switch | into | {"ts": 250, "next_comm": "secret"}, switch | out | {"ts": 260, "prev_comm": "secret"}])
+    write("trace_events", [])
+    runs = redact_by_package(spark, str(tmp_path), "com.mine").where("kind = 'run'").collect()
+    assert {(r.ts, r.pid, r.tid, r.name) for r in runs} == {(50, 10, 10, "mine"), (250, None, -1, None)}
