@@ -381,3 +381,21 @@ SELECT trace_id, cpu, ts, coalesce(nts - ts, -1) AS dur, next_pid AS tid, next_c
        next_prio AS priority, nstate AS end_state, CASE WHEN nts IS NOT NULL THEN nprev <> next_pid END AS chain_break
 FROM o
 """
+
+
+def time_by_end_state(runs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Run time of each CPU by the state its runs ended in; null is the run still going at the end.
+
+    ``share`` is the part of the CPU's run time, null where it did not run.
+    """
+    closed = close_open(runs.filter(F.col("tid") != 0), bounds)
+    by_state = closed.groupBy("trace_id", "cpu", "end_state").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.sum(F.col("end") - F.col("ts")).cast("bigint").alias("run_time"))
+    whole = F.sum("run_time").over(Window.partitionBy("trace_id", "cpu"))
+    return by_state.withColumn("share", F.try_divide(F.col("run_time").cast("double"), whole))
+
+
+def cpu_time_by_end_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU run time per CPU grouped by the state each run ended in."""
+    c = Corpus(spark, data_dir)
+    return time_by_end_state(sched_runs(c.sched_events), trace_bounds(c))

@@ -63,3 +63,13 @@ def test_a_thread_switched_out_and_woken_at_once_still_has_a_latency(spark):
     states = spark.createDataFrame(rows, "trace_id long, tid long, ts long, state string, dur long, cpu int, waker_tid long, irq_wake boolean")
     found = wakeup_latency(states).collect()
     assert [(r.ts, r.latency, r.runnable_state, r.waker_tid) for r in found] == [(15, 5, "R", 9)]
+
+
+def test_run_time_by_end_state(spark):
+    from spantrail.plans.sched import time_by_end_state
+
+    runs = spark.createDataFrame([(1, 0, 0, 30, 5, "S"), (1, 0, 30, 10, 0, "R"), (1, 0, 40, 10, 6, "S"), (1, 0, 50, -1, 5, None)],
+                                 "trace_id long, cpu int, ts long, dur long, tid long, end_state string")
+    bounds = spark.createDataFrame([(1, 0, 90)], "trace_id long, start_ts long, end_ts long")
+    found = {r.end_state: (r.n_runs, r.run_time, r.share) for r in time_by_end_state(runs, bounds).collect()}
+    assert found == {"S": (2, 40, 0.5), None: (1, 40, 0.5)}
