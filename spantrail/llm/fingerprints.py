@@ -35,6 +35,14 @@ def _sum(values: str, mask: int, lane) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: (total + lane(v)).bitwiseAND(F.lit(mask)))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it or its fields.
+
+    The optimizer copies a struct's fields to each place that reads them, costly ones too.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of column ``text`` as a struct ``name``: ``digest`` and ``profile``
     (arrays of long) and ``phrases`` (how many there are).
@@ -84,11 +92,13 @@ def likeness(left: Column, right: Column) -> Column:
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda t, v: t + v)
 
-    a, b = _signs(left), _signs(right)
-    both = total(F.zip_with(a, b, lambda x, y: x * y))
-    size = total(F.transform(a, lambda x: x * x)) + total(F.transform(b, lambda x: x * x))
+    def compare(signs: Column) -> Column:
+        both = total(F.zip_with(signs["a"], signs["b"], lambda x, y: x * y))
+        size = total(F.zip_with(signs["a"], signs["b"], lambda x, y: x * x + y * y))
+        return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(F.try_divide(2 * both, size), F.lit(1.0))))
+
     return F.when(left["digest"] == right["digest"], 1.0).otherwise(
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(2 * both, size), F.lit(1.0))))
+        _once(F.struct(_signs(left).alias("a"), _signs(right).alias("b")), compare))
 
 
 def as_hex(f: Column) -> Column:
@@ -135,7 +145,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = (paired.withColumn("n_chars", F.length("text").cast("long"))
               .withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), F.col("n_chars").cast("int") - half),
                                              F.substring(F.col("next_text"), F.lit(1), half))))
-    return add_fingerprint(edited, "edited", "g").select(
+    compared = add_fingerprint(edited, "edited", "g").withColumn("edit", _once(F.col("g"), lambda g: F.struct(
+        as_hex(g).alias("fingerprint"), likeness(F.col("f"), g).alias("near"))))
+    return compared.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        as_hex(F.col("f")).alias("fingerprint"), as_hex(F.col("g")).alias("edited_fingerprint"),
-        likeness(F.col("f"), F.col("g")).alias("near_edited"), likeness(F.col("f"), F.col("next_f")).alias("near_next"))
+        as_hex(F.col("f")).alias("fingerprint"), F.col("edit.fingerprint").alias("edited_fingerprint"),
+        F.col("edit.near").alias("near_edited"), likeness(F.col("f"), F.col("next_f")).alias("near_next"))
