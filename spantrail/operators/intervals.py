@@ -116,14 +116,16 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str],
 
 def point_in_interval(points: DataFrame, intervals: DataFrame, keys: list[str], point_ts: str = "ts",
                       span: tuple[str, str] = ("ts", "end"), bin_ns: int = DEFAULT_BIN_NS,
-                      closed_end: bool = False, how: str = "inner") -> DataFrame:
+                      closed_end: bool = False, how: str = "inner", null_keys: bool = False) -> DataFrame:
     """Pairs of a point and an interval with equal keys and ``start <= t < end`` (``<=`` with
     ``closed_end``). Points are not exploded: each lands in one bin; intervals are exploded.
-    ``how="left"`` keeps each unmatched point once, with null interval columns."""
+    ``how="left"`` keeps each unmatched point once, with null interval columns; ``null_keys`` makes
+    null a key value of its own."""
     s, e = span
-    ib = explode_bins(intervals, s, e, bin_ns, "_bin")
+    last = F.col(e) + 1 if closed_end else F.col(e)
+    ib = explode_bins(intervals.withColumn("_last", last), s, "_last", bin_ns, "_bin").drop("_last")
     pb = points.withColumn("_bin", F.floor(F.col(point_ts) / F.lit(bin_ns)).cast("bigint"))
-    cond = [F.col(f"p.{k}") == F.col(f"i.{k}") for k in keys] + [F.col("p._bin") == F.col("i._bin")]
+    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"i.{k}")) if null_keys else F.col(f"p.{k}") == F.col(f"i.{k}") for k in keys] + [F.col("p._bin") == F.col("i._bin")]
     inside = (F.col(f"i.{s}") <= F.col(f"p.{point_ts}")) & (
         (F.col(f"p.{point_ts}") <= F.col(f"i.{e}")) if closed_end else (F.col(f"p.{point_ts}") < F.col(f"i.{e}")))
     # Each point lies in exactly one bin, so a left join keeps every point once when unmatched.
@@ -222,6 +224,33 @@ def merge_intervals(df: DataFrame, keys: list[str], ts: str = "ts", end: str = "
                                         F.count(F.lit(1)).alias("n")).drop("_grp")
 
 
+def self_intersect(df: DataFrame, keys: list[str], item: str, ts: str = "ts", end: str = "end",
+                   bin_ns: int = DEFAULT_BIN_NS) -> DataFrame:
+    """Which intervals of each key are open together, for every stretch between two endpoints.
+
+    The distinct starts and ends of a key are its points. Returns one row for each point and each
+    interval with ``ts <= point <= end``: ``keys``, ``ts`` (the point), ``dur`` (time to the key's next
+    point, 0 at the last), ``item`` and ``ends_here``. Points fall into time bins and intervals are
+    matched bin by bin, so neither a busy key nor a long interval is one task.
+    """
+    points = df.select(*keys, F.explode(F.array(ts, end)).alias("ts")).distinct()
+    points = lead_across_chunks(points, keys, ["ts"], ["ts"], DEFAULT_KEY_CHUNK_NS).select(
+        *keys, "ts", F.coalesce(F.col("next_ts") - F.col("ts"), F.lit(0)).alias("dur"))
+    spans = df.select(*keys, F.col(ts).alias("_from"), F.col(end).alias("_to"), item)
+    pairs = point_in_interval(points, spans, keys, span=("_from", "_to"), bin_ns=bin_ns, closed_end=True, null_keys=True)
+    return pairs.select(*[F.col(f"p.{k}").alias(k) for k in keys], "p.ts", "p.dur", f"i.{item}",
+                        (F.col("i._to") == F.col("p.ts")).alias("ends_here"))
+
+
+def sweep_with_shared(sides: dict[str, DataFrame], shared: dict[str, DataFrame], keys: list[str],
+                      shared_keys: list[str]) -> DataFrame:
+    """:func:`sweep_segments` where the ``shared`` sides have only ``shared_keys`` and apply to every
+    one of the ``keys`` that some row of ``sides`` has. Keys without rows get no copy."""
+    present = reduce(DataFrame.unionByName, [df.select(*keys) for df in sides.values()]).distinct()
+    spread = {name: null_safe_join(present, df, shared_keys) for name, df in shared.items()}
+    return sweep_segments({**sides, **spread}, keys)
+
+
 def sweep_segments(sides: dict[str, DataFrame], keys: list[str], ts: str = "ts", end: str = "end") -> DataFrame:
     """Cut the timeline of each key at every boundary of every side.
 

@@ -187,22 +187,29 @@ def cpu_frequency_idle_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency_idle_timeline(c, trace_bounds(c))
 
 
-def power_estimate(pieces: DataFrame, traces: DataFrame, curves: DataFrame) -> DataFrame:
-    """Mean CPU power per trace and CPU from frequency/idle pieces looked up in power curves.
+def piece_power(pieces: DataFrame, traces: DataFrame, curves: DataFrame) -> DataFrame:
+    """Pieces of known frequency (``trace_id, cpu, ts, dur``) with the ``power_mw`` that the device's
+    curve gives for it, null without a match.
 
     The curves table is a fixed per-device reference table, so it is broadcast after removing
-    copies of a row; pieces without a matching curve row are counted in ``unmatched``.
+    copies of a row.
     """
     curve = F.broadcast(curves.dropDuplicates(["device", "cluster", "freq_khz", "idle_state"])
                         .select("device", "cluster", "freq_khz", F.col("idle_state").cast("bigint").alias("idle_state"),
                                 "power_mw"))
     p = (pieces.filter(F.col("freq_khz").isNotNull())
          .join(traces.select("trace_id", "device"), "trace_id", "left")
-         .select("trace_id", "cpu", "dur", "freq_khz", "device", cluster_of(F.col("cpu")).alias("cluster"),
+         .select("trace_id", "cpu", "ts", "dur", "freq_khz", "device", cluster_of(F.col("cpu")).alias("cluster"),
                  F.coalesce(F.col("idle"), F.lit(-1)).cast("bigint").alias("idle_state")))
-    m = p.join(curve, ["device", "cluster", "freq_khz", "idle_state"], "left")
+    return p.join(curve, ["device", "cluster", "freq_khz", "idle_state"], "left").select(
+        "trace_id", "cpu", "ts", "dur", "power_mw")
+
+
+def power_estimate(pieces: DataFrame, traces: DataFrame, curves: DataFrame) -> DataFrame:
+    """Mean CPU power per trace and CPU from frequency/idle pieces looked up in power curves;
+    pieces without a matching curve row are counted in ``unmatched``."""
     matched = F.col("power_mw").isNotNull()
-    out = m.groupBy("trace_id", "cpu").agg(
+    out = piece_power(pieces, traces, curves).groupBy("trace_id", "cpu").agg(
         F.sum(F.when(matched, F.col("power_mw") * F.col("dur"))).alias("_e"),
         F.sum(F.when(matched, F.col("dur")).otherwise(0)).alias("covered"),
         F.sum(F.when(~matched, F.col("dur")).otherwise(0)).alias("unmatched"))

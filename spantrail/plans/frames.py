@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spantrail.operators.aggregates import exact_percentiles
-from spantrail.operators.intervals import asof_backward, point_in_interval
+from spantrail.operators.intervals import asof_backward, null_safe_join, point_in_interval
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.sched import thread_states
 from spantrail.plans.slice_reports import state_time_per_slice
 from spantrail.plans.slices import build_slices, distinct_events
+from spantrail.session import materialize
 from spantrail.sources.corpus import Corpus
 
 VSYNC_NS = 16_666_667
@@ -152,3 +153,36 @@ def web_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.avg("value").alias("mean"), F.max("value").alias("max"))
     pct = exact_percentiles(s, ["trace_id", "name"], "value", {"p50": 0.5, "p90": 0.9})
     return stats.join(pct, ["trace_id", "name"])
+
+
+FRAME_KINDS = ["Choreographer#doFrame", "DrawFrame"]
+
+
+def growth_causes(slices: DataFrame) -> DataFrame:
+    """Frames that lasted longer than the one before on their thread, with the stage that grew most.
+
+    A frame's stages are the slices directly below it, added up by name; the frame before is the last of
+    the same kind. ``cause_growth`` can be negative, when the frame grew outside its stages.
+    """
+    kind = F.substring_index("name", " ", 1)
+    frames = slices.filter((F.col("dur") >= 0) & kind.isin(FRAME_KINDS)).select(
+        "trace_id", "slice_seq", kind.alias("kind"), "pid", "tid", "ts", "dur")
+    before = Window.partitionBy("trace_id", "pid", "tid", "kind").orderBy("ts", "slice_seq")
+    longer = frames.withColumn("prev_seq", F.lag("slice_seq").over(before)).withColumn(
+        "extra_dur", F.col("dur") - F.lag("dur").over(before)).filter(F.col("extra_dur") > 0)
+    stages = materialize(slices.filter(F.col("parent_seq").isNotNull()).join(
+        frames.select("trace_id", F.col("slice_seq").alias("parent_seq")), ["trace_id", "parent_seq"]).groupBy(
+        "trace_id", F.col("parent_seq").alias("slice_seq"), "name").agg(F.sum("dur").alias("time")))
+    mine = longer.select("trace_id", "slice_seq", "prev_seq").join(stages, ["trace_id", "slice_seq"])
+    both = null_safe_join(mine, stages.toDF("trace_id", "prev_seq", "name", "earlier"), ["trace_id", "prev_seq", "name"], "left")
+    growth = F.col("time") - F.coalesce("earlier", F.lit(0))
+    most = F.min(F.struct((-growth).alias("less"), F.col("name").isNull().alias("unnamed"), "name"))
+    causes = both.groupBy("trace_id", "slice_seq").agg(most.alias("most"))
+    return longer.join(causes, ["trace_id", "slice_seq"]).select(
+        "trace_id", "slice_seq", "prev_seq", "kind", "pid", "tid", "ts", "dur", "extra_dur", F.col("most.name").alias("cause"),
+        (-F.col("most.less")).alias("cause_growth"))
+
+
+def frame_jank_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a frame took longer than the one before it: the stage of its work that grew most."""
+    return growth_causes(materialize(build_slices(Corpus(spark, data_dir).trace_events)[0]))

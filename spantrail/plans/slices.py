@@ -8,7 +8,7 @@ nothing open is dropped and counted; a slice never closed keeps ``dur = -1``.
 Ordering within a track is ``(ts, seq)``. A complete (X) record is a begin at ``ts`` and an end at
 ``ts + dur``; that end is placed before every other record at the same time, so a slice that
 ends exactly when the next one starts does not swallow it. A zero-length X ends right after it
-begins.
+begins, and one without a duration stays open until some end closes it.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def distinct_events(events: DataFrame, keys: list[str] | None = None) -> DataFra
 def slice_tokens(events: DataFrame) -> DataFrame:
     """Begin and end tokens of B, E and X records, ordered by ``(_t, _o1, _o2, _o3)``."""
     ev = events.filter(F.col("ph").isin("B", "E", "X"))
-    x_dur = F.greatest(F.coalesce(F.col("dur"), F.lit(0)), F.lit(0))
+    x_dur = F.greatest(F.col("dur"), F.lit(0))
     begin = F.struct(F.col("ts").alias("_t"), F.lit(1).alias("_o1"), F.col("seq").alias("_o2"),
                      F.lit(0).alias("_o3"), F.lit(1).alias("delta"))
     end_e = F.struct(F.col("ts").alias("_t"), F.lit(1).alias("_o1"), F.col("seq").alias("_o2"),
@@ -49,7 +49,7 @@ def slice_tokens(events: DataFrame) -> DataFrame:
                                        F.lit(-1).alias("delta"))) \
         .otherwise(F.struct(F.col("ts").alias("_t"), F.lit(1).alias("_o1"), F.col("seq").alias("_o2"),
                             F.lit(1).alias("_o3"), F.lit(-1).alias("delta")))
-    toks = F.when(F.col("ph") == "B", F.array(begin)) \
+    toks = F.when((F.col("ph") == "B") | ((F.col("ph") == "X") & F.col("dur").isNull()), F.array(begin)) \
         .when(F.col("ph") == "E", F.array(end_e)) \
         .otherwise(F.array(begin, x_end))
     payload = ["ts", "cat", "name", "args"]

@@ -11,7 +11,11 @@ A corpus is a folder of Parquet tables, one per record kind, as the loaders rece
 * ``symbols``         relative-pc ranges to function names, per mapping
 * ``heap_objects``, ``heap_refs``  Java heap dumps as vertices and edges
 * ``text_logs``       raw systrace, logcat and build-log text lines
-* ``power_curves``    per-device CPU power tables
+* ``clock_snapshots`` readings of wall and monotonic clocks
+* ``kernel_events``   system calls, changed memory counts and low-memory kills
+* ``network_packets`` traffic records
+* ``timing_marks``    marks set by web pages
+* ``power_curves``, ``syscall_names``  fixed tables of CPU power and system call names
 
 Tables are read with declared schemas so a corpus with a drifting file fails loudly instead of
 silently re-typing a column, and so that the Parquet scan can prune columns and push filters.
@@ -43,6 +47,13 @@ SCHEMAS: dict[str, str] = {
                     "heap_type STRING, self_size BIGINT, native_size BIGINT, root_type STRING",
     "heap_refs": "owner_id BIGINT, owned_id BIGINT, field_name STRING, field_type STRING",
     "text_logs": "trace_id BIGINT, source STRING, line_no BIGINT, line STRING",
+    "clock_snapshots": "trace_id BIGINT, ts BIGINT, clock STRING, clock_value BIGINT",
+    "kernel_events": "trace_id BIGINT, ts BIGINT, event STRING, pid BIGINT, number BIGINT, mm_id BIGINT, curr BOOLEAN, "
+                     "member INT, size BIGINT, reason INT, oom_score_adj INT",
+    "syscall_names": "number BIGINT, name STRING",
+    "network_packets": "packet_id BIGINT, trace_id BIGINT, ts BIGINT, dur BIGINT, iface STRING, direction STRING, "
+                       "uid BIGINT, packet_count BIGINT, packet_length BIGINT",
+    "timing_marks": "trace_id BIGINT, ts BIGINT, pid BIGINT, name STRING",
     "power_curves": "device STRING, cluster STRING, freq_khz BIGINT, idle_state INT, power_mw DOUBLE",
 }
 

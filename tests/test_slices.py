@@ -22,8 +22,8 @@ def simulate(events: pd.DataFrame) -> dict:
             toks.append(((r.trace_id, r.pid, tid), (r.ts, 1, r.seq, 0), 1, r))
         if r.ph == "E":
             toks.append(((r.trace_id, r.pid, tid), (r.ts, 1, r.seq, 0), -1, r))
-        if r.ph == "X":
-            d = 0 if pd.isna(r.dur) else max(int(r.dur), 0)
+        if r.ph == "X" and not pd.isna(r.dur):
+            d = max(int(r.dur), 0)
             toks.append(((r.trace_id, r.pid, tid), (r.ts + d, 0, r.seq, 0) if d > 0 else (r.ts, 1, r.seq, 1), -1, r))
     toks.sort(key=lambda t: (t[0], t[1]))
     out, stacks = {}, {}
@@ -60,6 +60,9 @@ def test_odd_rows_built_by_hand(spark):
         (1, 8, "X", 40, 10, 10, 11, None, "outer", None, None, None, None),
         (1, 9, "B", 45, None, 10, 11, None, "child", None, None, None, None),
         (1, 10, "B", 60, None, 10, 11, None, "open", None, None, None, None),
+        (1, 11, "X", 61, None, 10, 11, None, "no duration, closed by an end", None, None, None, None),
+        (1, 12, "E", 64, None, 10, 11, None, None, None, None, None, None),
+        (1, 13, "X", 65, None, 10, 11, None, "no duration, never closed", None, None, None, None),
         (2, 1, "B", 10, None, 10, 11, None, "other trace same ids", None, None, None, None),
     ]
     compare(spark, spark.createDataFrame(rows, EVENT_COLS))
