@@ -40,7 +40,7 @@ def charged_idle(runs, samples, end):
         inside = [(max(a, start), min(b, stop), tid) for a, b, tid in runs if max(a, start) < min(b, stop)]
         busy = [r for r in inside if r[2]]
         for a, b, tid in inside:
-            if not tid and busy and (a < busy[0][0] or len({r[2] for r in busy}) == 1):
+            if tid == 0 and busy and (a < busy[0][0] or len({r[2] for r in busy}) == 1):
                 yield a, b, busy[0][2]
 
 
