@@ -94,58 +94,111 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    return pa.compress(ids.astype(np.int64), codec="lz4", asbytes=True)
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Columns of equal length, compressed. The first should be sorted, as its steps are what is kept."""
+    flat = np.stack([np.diff(columns[0], prepend=0), *columns[1:]]).astype(np.int64)
+    return np.int64(flat.size).tobytes() + pa.compress(flat.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, 8 * n, codec="lz4"), np.int64)
+def _unpack(packed: bytes, columns: int) -> np.ndarray:
+    size = int(np.frombuffer(packed[:8], np.int64)[0])
+    flat = np.frombuffer(pa.decompress(packed[8:], 8 * size, codec="zstd", asbytes=True), np.int64).reshape(columns, -1).copy()
+    flat[0] = np.cumsum(flat[0])
+    return flat
 
 
-def _block(block: int, ids: np.ndarray) -> pd.DataFrame:
-    """A block by the ids of the phrases that start at each place (-1: no frequent one), with the counts of
-    neighbouring pairs."""
-    at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
-    a, b, n = count_pairs(ids[at], ids[at + 1])
-    return pd.DataFrame({"block": [block], "size": [len(ids)], "ids": [_pack(ids)], "a": [a], "b": [b], "n": [n]})
+#: Rows without a part hold a block: where its frequent phrases start and which they are. Rows with one
+#: hold the pairs of neighbours that a block has in this part of all pairs, and how often.
+BLOCK = "block long, part int, packed binary"
 
 
-def _name_words(batches):
-    """Give the words of encoded blocks their ids over all texts."""
-    for batch in batches:
-        for row in batch.itertuples():
-            name = np.full(len(row.counts) + 1, -1)
-            name[[x["code"] for x in row.known]] = [x["id"] for x in row.known]
-            yield _block(row.block, name[np.frombuffer(row.codes, np.int32)])
+def _block(block: int, at: np.ndarray, ids: np.ndarray, parts: int) -> pd.DataFrame:
+    """A block's rows, from the places where phrases start and their ids."""
+    near = np.flatnonzero(np.diff(at) == 1)
+    a, b, n = count_pairs(ids[near], ids[near + 1])
+    part = (a * 0x9E3779B1 + b * 0x85EBCA77) % 0x7FFFFFFF % parts
+    order = np.lexsort((b, a, part))
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    held = [(p, order[edges[p]:edges[p + 1]]) for p in range(parts) if edges[p] < edges[p + 1]]
+    packed = [_pack([at, ids]), *(_pack([a[x], b[x], n[x]]) for _, x in held)]
+    return pd.DataFrame({"block": block, "part": pd.array([None, *(p for p, _ in held)], "Int32"), "packed": packed})
 
 
-def _name_pairs(batches):
+def _name_words(parts: int):
+    """Give the words of encoded blocks their ids over all texts."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                name = np.full(len(row.counts) + 1, -1)
+                name[[x["code"] for x in row.known]] = [x["id"] for x in row.known]
+                ids = name[np.frombuffer(row.codes, np.int32)]
+                at = np.flatnonzero(ids >= 0)
+                yield _block(row.block, at, ids[at], parts)
+    return run
+
+
+def _name_pairs(parts: int):
     """Replace the phrases of blocks by the frequent ones that are a word longer."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                at, ids = _unpack(row.packed, 2)
+                near = np.flatnonzero(np.diff(at) == 1)
+                a, b, name = np.concatenate([_unpack(x, 3) for x in row.known], axis=1)
+                width = max(int(b.max()), int(ids.max())) + 1
+                order = np.argsort(a * width + b)
+                known, pairs = (a * width + b)[order], ids[near] * width + ids[near + 1]
+                found = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+                hit = known[found] == pairs
+                yield _block(row.block, at[near[hit]], name[order[found[hit]]], parts)
+    return run
+
+
+def _sum_part(parts: int, least: int):
+    """Add up one part of all pairs over all blocks. Returns the frequent ones in a row without a block, and
+    for each block those that it has, with their ids.
+
+    Parts are dealt by hash, so a pair's place by frequency within its part, times the number of
+    parts, is close to its rank among all.
+    """
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        own = [_unpack(x, 3) for x in rows["packed"]]
+        a, b, n = np.concatenate(own, axis=1)
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        first = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
+        totals = np.add.reduceat(n[order], first)
+        ranked = np.argsort(-totals, kind="stable")
+        ids = np.empty(len(first), np.int64)
+        ids[ranked] = np.arange(len(first)) * parts + rows["part"].iloc[0]
+        ids[totals < least] = -1
+        kept = np.flatnonzero(ids >= 0)
+        if not len(kept):
+            return pd.DataFrame({"block": [], "packed": []})
+        named = np.empty(len(a), np.int64)
+        named[order] = np.repeat(ids, np.diff(np.r_[first, len(a)]))
+        out = [(None, _pack([a[first[kept]], b[first[kept]], ids[kept], totals[kept]]))]
+        ends = np.cumsum([x.shape[1] for x in own])
+        for block, (x, y, _), mine in zip(rows["block"], own, np.split(named, ends[:-1])):
+            if (mine >= 0).any():
+                out.append((block, _pack([x[mine >= 0], y[mine >= 0], mine[mine >= 0]])))
+        return pd.DataFrame(out, columns=["block", "packed"]).astype({"block": "Int64"})
+    return run
+
+
+def _pair_rows(batches):
     for batch in batches:
-        for row in batch.itertuples():
-            ids = _unpack(row.ids, row.size)
-            at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
-            a, b, name = (np.array([x[c] for x in row.known], np.int64) for c in ("a", "b", "id"))
-            width = max(int(b.max()), int(ids.max())) + 1
-            order = np.argsort(a * width + b)
-            known, pairs = (a * width + b)[order], ids[at] * width + ids[at + 1]
-            found = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-            longer = np.full(len(ids), -1)
-            longer[at] = np.where(known[found] == pairs, name[order[found]], -1)
-            yield _block(row.block, longer)
-
-
-BLOCK = "block long, size long, ids binary, a array<long>, b array<long>, n array<long>"
+        for packed in batch["packed"]:
+            yield pd.DataFrame(_unpack(packed, 4).T, columns=["a", "b", "id", "n"])
 
 
-def _frequent(parts: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """Sum ``n`` over all blocks. Returns the keys that reach ``least`` with their ``id`` by falling
-    frequency, and the ids for each block that has any."""
-    totals = materialize(parts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("_rare", -F.col("n")))
-    ranked = materialize(number_rows(totals, "_rare", keys, "id")[0].drop("_rare"))
-    known = parts.drop("n").join(ranked.drop("n"), keys)
-    entry = F.struct(*(c for c in known.columns if c not in ("block", "lang", "word")))
-    return ranked, known.groupBy("block").agg(F.collect_list(entry).alias("known"))
+def _frequent_words(words: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Words that occur ``least`` times over all blocks, with their ``id`` by falling frequency, and the
+    ids for each block that has any."""
+    totals = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("_rare", -F.col("n")))
+    ranked = materialize(number_rows(totals, "_rare", ["lang", "word"], "id")[0].drop("_rare"))
+    known = words.drop("n").join(ranked.drop("n"), ["lang", "word"])
+    return ranked, known.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -163,13 +216,14 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = MIN_C
         "block", (F.col("at") + 1).alias("code"), F.col("x.langs").alias("lang"), F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
 
-    ranked, known = _frequent(words, ["lang", "word"], least)
-    blocks = materialize(blocks.select("block", "counts", "codes").join(known, "block").mapInPandas(_name_words, BLOCK))
+    parts = shuffle_width(docs.sparkSession)
+    ranked, known = _frequent_words(words, least)
+    blocks = materialize(blocks.select("block", "counts", "codes").join(known, "block").mapInPandas(_name_words(parts), BLOCK))
     level = ranked.select("id", "lang", F.array("word").alias("words"), "n")
     levels = [level.withColumn("in_longer", F.lit(False))]
     for length in range(2, longest + 1):
-        pairs = blocks.select("block", F.explode(F.arrays_zip("a", "b", "n")).alias("x")).select("block", "x.*")
-        ranked, known = _frequent(pairs, ["a", "b"], least)
+        summed = materialize(blocks.where("part is not null").groupBy("part").applyInPandas(_sum_part(parts, least), "block long, packed binary"))
+        ranked = summed.where("block is null").select("packed").mapInPandas(_pair_rows, "a long, b long, id long, n long")
         head = level.select(F.col("id").alias("a"), "lang", "words", F.col("n").alias("n_a"))
         tail = level.select(F.col("id").alias("b"), F.element_at("words", -1).alias("last"), F.col("n").alias("n_b"))
         longer = materialize(ranked.join(head, "a").join(tail, "b"))
@@ -179,7 +233,8 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = MIN_C
         level = longer.select("id", "lang", F.concat("words", F.array("last")).alias("words"), "n")
         levels.append(level.withColumn("in_longer", F.lit(False)))
         if length < longest:
-            blocks = materialize(blocks.select("block", "size", "ids").join(known, "block").mapInPandas(_name_pairs, BLOCK))
+            known = summed.where("block is not null").groupBy("block").agg(F.collect_list("packed").alias("known"))
+            blocks = materialize(blocks.where("part is null").select("block", "packed").join(known, "block").mapInPandas(_name_pairs(parts), BLOCK))
     return materialize(reduce(DataFrame.unionByName, levels).drop("id")), materialize(totals)
 
 
