@@ -11,17 +11,18 @@ vocabulary, and only ids that are frequent over the whole corpus come back to it
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import reduce
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spantrail.llm.ordering import number_rows
 from spantrail.llm.tables import read_table, shuffle_width
 from spantrail.session import materialize
 
@@ -43,30 +44,70 @@ def split_words(text: str) -> list[bytes]:
     return text.encode("utf-8").lower().translate(BREAKS).replace(b".", b" . ").split()
 
 
-def _encode(batches):
-    """Texts to blocks: a dictionary (language, word, occurrences) and the places of its words in the text."""
-    def block():
-        words = [(lang, word.decode("utf-8"), code) for lang, known in ids.items() for word, code in known.items() if code]
-        codes = np.concatenate([*texts, [0]]).astype(np.int32)
-        counts = np.bincount(codes, minlength=len(words) + 1)
-        words.sort(key=lambda x: x[2])
-        return pd.DataFrame({"langs": [[x[0] for x in words]], "words": [[x[1] for x in words]], "counts": [counts[1:].tolist()], "codes": [codes.tobytes()]})
+#: Rows without a part hold a block: the codes of its words in order, and how many words of each language
+#: it has. Rows with one hold the words that the block's dictionary has in this part of all words.
+ENCODED = "block long, part int, langs array<string>, words array<string>, counts array<long>, codes binary"
+
+
+def _encode(parts: int):
+    """Texts to blocks, with a dictionary of its own for each."""
+    def block(number: int, ids: dict, texts: list) -> pd.DataFrame:
+        codes = np.concatenate(texts)
+        counts = np.bincount(codes, minlength=1 + sum(len(known) - 1 for known in ids.values()))
+        held, sizes = defaultdict(list), []
+        for lang, known in ids.items():
+            salt = crc32(lang.encode("utf-8"))
+            sizes.append(int(sum(counts[code] for code in known.values() if code)))
+            for word, code in known.items():
+                if code:
+                    held[crc32(word, salt) % parts].append((lang, word.decode("utf-8"), counts[code], code))
+        rows = [(None, list(ids), None, sizes, codes.tobytes())]
+        for part, words in held.items():
+            langs, words, n, own = zip(*words)
+            rows.append((part, langs, words, n, np.array(own, np.int32).tobytes()))
+        found = pd.DataFrame(rows, columns=["part", "langs", "words", "counts", "codes"]).astype({"part": "Int32"})
+        found.insert(0, "block", (TaskContext.get().partitionId() << 32) + number)
+        return found
 
     def start():
         fresh = count(1)                       # 0: no word
         return defaultdict(lambda: defaultdict(fresh.__next__, {b".": 0})), [], 0
 
-    ids, texts, held = start()
-    for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            words = split_words(text)
-            texts += [np.fromiter(map(ids[lang].__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
-            held += len(words)
-            if held >= BLOCK_WORDS:
-                yield block()
-                ids, texts, held = start()
-    if held:
-        yield block()
+    def run(batches):
+        number, (ids, texts, held) = 0, start()
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                words = split_words(text)
+                texts += [np.fromiter(map(ids[lang].__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
+                held += len(words)
+                if held >= BLOCK_WORDS:
+                    yield block(number, ids, texts)
+                    number, (ids, texts, held) = number + 1, start()
+        if held:
+            yield block(number, ids, texts)
+    return run
+
+
+def _sum_words(parts: int, least: int):
+    """Like :func:`_sum_part`, for words: the frequent ones in a row without a block, and their ids by the codes
+    of each block that has any."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        totals: Counter = Counter()
+        for row in rows.itertuples():
+            for lang, word, n in zip(row.langs, row.words, row.counts):
+                totals[lang, word] += n
+        frequent = sorted((-n, *word) for word, n in totals.items() if n >= least)
+        ids = {(lang, word): i * parts + int(rows["part"].iloc[0]) for i, (_, lang, word) in enumerate(frequent)}
+        out = []
+        for row in rows.itertuples():
+            named = np.fromiter((ids.get(x, -1) for x in zip(row.langs, row.words)), np.int64, len(row.words))
+            if (named >= 0).any():
+                out.append((row.block, _pack([np.frombuffer(row.codes, np.int32)[named >= 0], named[named >= 0]]), None, None, None, None))
+        if frequent:
+            n, langs, words = zip(*frequent)
+            out.append((None, None, langs, words, list(ids.values()), [-x for x in n]))
+        return pd.DataFrame(out, columns=["block", "packed", "langs", "words", "ids", "counts"]).astype({"block": "Int64"})
+    return run
 
 
 def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,9 +170,11 @@ def _name_words(parts: int):
     def run(batches):
         for batch in batches:
             for row in batch.itertuples():
-                name = np.full(len(row.counts) + 1, -1)
-                name[[x["code"] for x in row.known]] = [x["id"] for x in row.known]
-                ids = name[np.frombuffer(row.codes, np.int32)]
+                codes = np.frombuffer(row.codes, np.int32)
+                name = np.full(codes.max() + 1, -1)
+                code, named = np.concatenate([_unpack(x, 2) for x in row.known], axis=1)
+                name[code] = named
+                ids = name[codes]
                 at = np.flatnonzero(ids >= 0)
                 yield _block(row.block, at, ids[at], parts)
     return run
@@ -192,13 +235,9 @@ def _pair_rows(batches):
             yield pd.DataFrame(_unpack(packed, 4).T, columns=["a", "b", "id", "n"])
 
 
-def _frequent_words(words: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Words that occur ``least`` times over all blocks, with their ``id`` by falling frequency, and the
-    ids for each block that has any."""
-    totals = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn("_rare", -F.col("n")))
-    ranked = materialize(number_rows(totals, "_rare", ["lang", "word"], "id")[0].drop("_rare"))
-    known = words.drop("n").join(ranked.drop("n"), ["lang", "word"])
-    return ranked, known.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+def _known(summed: DataFrame) -> DataFrame:
+    """The ids that each block gets back, from all parts."""
+    return summed.where("block is not null").groupBy("block").agg(F.collect_list("packed").alias("known"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -210,16 +249,17 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = MIN_C
     null text is empty and a null ``lang`` is the language :data:`NO_LANG`.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    encoded = texts.mapInPandas(_encode, "langs array<string>, words array<string>, counts array<long>, codes binary")
-    blocks = materialize(encoded.select(F.monotonically_increasing_id().alias("block"), "*"))
-    words = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("at", "x")).select(
-        "block", (F.col("at") + 1).alias("code"), F.col("x.langs").alias("lang"), F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-
     parts = shuffle_width(docs.sparkSession)
-    ranked, known = _frequent_words(words, least)
-    blocks = materialize(blocks.select("block", "counts", "codes").join(known, "block").mapInPandas(_name_words(parts), BLOCK))
-    level = ranked.select("id", "lang", F.array("word").alias("words"), "n")
+    encoded = materialize(texts.mapInPandas(_encode(parts), ENCODED))
+    blocks = encoded.where("part is null")
+    totals = blocks.select(F.explode(F.arrays_zip("langs", "counts")).alias("x")).groupBy(F.col("x.langs").alias("lang")).agg(
+        F.sum("x.counts").alias("total"))
+
+    summed = materialize(encoded.where("part is not null").groupBy("part").applyInPandas(
+        _sum_words(parts, least), "block long, packed binary, langs array<string>, words array<string>, ids array<long>, counts array<long>"))
+    blocks = materialize(blocks.select("block", "codes").join(_known(summed), "block").mapInPandas(_name_words(parts), BLOCK))
+    level = summed.where("block is null").select(F.explode(F.arrays_zip("langs", "words", "ids", "counts")).alias("x")).select(
+        F.col("x.ids").alias("id"), F.col("x.langs").alias("lang"), F.array("x.words").alias("words"), F.col("x.counts").alias("n"))
     levels = [level.withColumn("in_longer", F.lit(False))]
     for length in range(2, longest + 1):
         summed = materialize(blocks.where("part is not null").groupBy("part").applyInPandas(_sum_part(parts, least), "block long, packed binary"))
@@ -233,8 +273,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = MIN_C
         level = longer.select("id", "lang", F.concat("words", F.array("last")).alias("words"), "n")
         levels.append(level.withColumn("in_longer", F.lit(False)))
         if length < longest:
-            known = summed.where("block is not null").groupBy("block").agg(F.collect_list("packed").alias("known"))
-            blocks = materialize(blocks.where("part is null").select("block", "packed").join(known, "block").mapInPandas(_name_pairs(parts), BLOCK))
+            blocks = materialize(blocks.where("part is null").select("block", "packed").join(_known(summed), "block").mapInPandas(_name_pairs(parts), BLOCK))
     return materialize(reduce(DataFrame.unionByName, levels).drop("id")), materialize(totals)
 
 
