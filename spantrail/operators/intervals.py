@@ -191,10 +191,10 @@ def overlap_count(df: DataFrame, keys: list[str], ts: str = "ts", end: str = "en
 
 
 def merge_intervals(df: DataFrame, keys: list[str], ts: str = "ts", end: str = "end",
-                    epsilon: int = 0, order: list[str] | None = None) -> DataFrame:
+                    epsilon: int = 0, order: list[str] | None = None, more: list[Column] | None = None) -> DataFrame:
     """Union of intervals per key, joining gaps of at most ``epsilon``.
 
-    Returns ``keys, ts, end, n`` with one row per merged period. A row starts a new period when
+    Returns ``keys, ts, end, n`` and the aggregates in ``more``, with one row per merged period. A row starts a new period when
     its start exceeds the largest earlier end by more than ``epsilon`` (gap grouping). For large
     inputs (``spantrail.merge.chunkSeconds`` or the size rule) the largest earlier end is taken
     per ``(key, time chunk)`` together with the largest end of all earlier chunks, and period
@@ -221,7 +221,7 @@ def merge_intervals(df: DataFrame, keys: list[str], ts: str = "ts", end: str = "
         g = (df.withColumn("_new", F.when(prev_end.isNull() | (F.col(ts) > prev_end + epsilon), 1).otherwise(0))
              .withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     return g.groupBy(*keys, "_grp").agg(F.min(ts).alias("ts"), F.max(end).alias("end"),
-                                        F.count(F.lit(1)).alias("n")).drop("_grp")
+                                        F.count(F.lit(1)).alias("n"), *(more or [])).drop("_grp")
 
 
 def self_intersect(df: DataFrame, keys: list[str], item: str, ts: str = "ts", end: str = "end",

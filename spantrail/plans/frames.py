@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spantrail.functions.text import normalize_name
 from spantrail.operators.aggregates import exact_percentiles
-from spantrail.operators.intervals import asof_backward, null_safe_join, point_in_interval
+from spantrail.operators.intervals import asof_backward, interval_join, null_safe_join, point_in_interval
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.sched import thread_states
 from spantrail.plans.slice_reports import state_time_per_slice
@@ -186,3 +187,35 @@ def growth_causes(slices: DataFrame) -> DataFrame:
 def frame_jank_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a frame took longer than the one before it: the stage of its work that grew most."""
     return growth_causes(materialize(build_slices(Corpus(spark, data_dir).trace_events)[0]))
+
+
+# Main-thread work that holds up a journey: whole names, parts of names, and beginnings.
+BLOCKING_NAMES = ["measure", "layout", "configChanged", "animation", "input", "traversal", "postAndWait",
+                  "Contending for pthread mutex", "NotificationStackScrollLayout#onMeasure"]
+BLOCKING_PARTS = ["binder transaction"]
+BLOCKING_STARTS = ["monitor contention with", "SuspendThreadByThreadId", "LoadApkAssetsFd", "inflate", "Lock contention on",
+                   "android.os.Handler: kotlinx.coroutines", "relayoutWindow", "ImageDecoder#decode", "ExpNotRow#", "GC: Wait For",
+                   "Recomposer:", "Compose:"]
+
+
+def blocking_calls(slices: DataFrame) -> DataFrame:
+    """Blocking calls on the main thread during each journey of the process, clipped to the journey:
+    their number and total, least and most time, nested calls included."""
+    name, end = F.col("name"), F.col("ts") + F.col("dur")
+    closed = slices.filter(F.col("dur") > 0)
+    journeys = closed.filter(name.startswith("J<") & name.endswith(">")).select(
+        "trace_id", "pid", F.col("slice_seq").alias("journey_seq"), name.alias("journey"), F.col("ts").alias("j_ts"), end.alias("j_end"))
+    blocks = name.isin(BLOCKING_NAMES)
+    for test, texts in ((name.contains, BLOCKING_PARTS), (name.startswith, BLOCKING_STARTS)):
+        for text in texts:
+            blocks = blocks | test(text)
+    calls = closed.filter((F.col("tid") == F.col("pid")) & blocks).select("trace_id", "pid", "ts", end.alias("end"), normalize_name("name").alias("call"))
+    time = F.col("ov_end") - F.col("ov_ts")
+    return interval_join(journeys, calls, ["trace_id", "pid"], left_span=("j_ts", "j_end")).groupBy(
+        "trace_id", "journey_seq", "journey", "pid", "call").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(time).alias("total_dur"), F.min(time).alias("min_dur"), F.max(time).alias("max_dur"))
+
+
+def journey_blocking_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which blocking calls held up the main thread during each user journey, and for how long."""
+    return blocking_calls(materialize(build_slices(Corpus(spark, data_dir).trace_events)[0]))

@@ -5,7 +5,6 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from spantrail.operators.intervals import sweep_with_shared
 from spantrail.plans.async_flows import app_startups
