@@ -246,14 +246,15 @@ def downsample_counters(counters: DataFrame, windows: DataFrame, step: int = 10_
     """Per track and display bucket: min, max, last value and its time.
 
     ``windows`` has ``trace_id, start, end``. Bucket 0 also covers the last sample before
-    ``start``. Empty buckets give no row.
+    ``start``, unless one lies at ``start``. Empty buckets give no row.
     """
     s = counters.join(windows, "trace_id")
     inside = s.filter(F.col("ts") >= F.col("start")).withColumn(
         "bucket", F.floor((F.col("ts") - F.col("start")) / step).cast("bigint")).filter(
         F.col("start") + F.col("bucket") * step < F.col("end"))
-    before = (s.filter(F.col("ts") < F.col("start"))
-              .groupBy(*TRACK).agg(F.max_by(F.struct("ts", "value"), F.struct("ts", "value")).alias("_x"))
+    before = (s.filter(F.col("ts") <= F.col("start"))
+              .groupBy(*TRACK, "start").agg(F.max(F.struct("ts", "value")).alias("_x"))
+              .filter(F.col("_x.ts") < F.col("start"))
               .select(*TRACK, "_x.ts", "_x.value", F.lit(0).cast("bigint").alias("bucket")))
     allc = inside.select(*TRACK, "ts", "value", "bucket").unionByName(before)
     out = allc.groupBy(*TRACK, "bucket").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spantrail.functions.text import glob
-from spantrail.operators.intervals import interval_join
+from spantrail.operators.intervals import interval_join, sweep_segments
 from spantrail.plans.async_flows import app_startups
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.cpu import attribute_runs, thread_owners
@@ -115,13 +115,11 @@ def app_startup_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
                                F.when(F.col("owner_name").isin(*IO_SLICE_NAMES), "io")
                                .otherwise(F.concat(F.lit("slice:"), F.col("owner_name"))).alias("reason"))
     parts = labelled.unionByName(rs)
-    covered = parts.groupBy("trace_id", "startup_id").agg(F.sum(F.col("end") - F.col("ts")).alias("_c"))
-    unknown = (st.join(covered, ["trace_id", "startup_id"], "left")
-               .filter(F.coalesce("_c", F.lit(0)) < F.col("dur"))
-               .select("trace_id", "startup_id", F.col("ts"), F.col("ts").alias("end"), F.lit("unknown").alias("reason"),
-                       (F.col("dur") - F.coalesce("_c", F.lit(0))).alias("dur")))
-    return (parts.select("trace_id", "startup_id", "ts", (F.col("end") - F.col("ts")).alias("dur"), "reason")
-            .unionByName(unknown.select("trace_id", "startup_id", "ts", "dur", "reason")))
+    # Whatever no part covers is unknown; the sweep finds it between the others.
+    launches = st.filter(F.col("end") > F.col("ts")).select("trace_id", "startup_id", "ts", "end", F.lit(True).alias("value"))
+    pieces = sweep_segments({"launch": launches, "reason": parts.withColumnRenamed("reason", "value")}, ["trace_id", "startup_id"])
+    return pieces.select("trace_id", "startup_id", "ts", (F.col("end") - F.col("ts")).alias("dur"),
+                         F.coalesce("reason", F.lit("unknown")).alias("reason"))
 
 
 def redact_by_package(spark: SparkSession, data_dir: str, package: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from spantrail.functions.text import normalize_name
 from spantrail.plans.async_flows import app_startups
 from spantrail.plans.bounds import close_open, trace_bounds
+from spantrail.plans.counters import downsample_counters
 from spantrail.plans.cpu import cpu_cycles_breakdown, finished_runs, frequency_intervals
+from spantrail.plans.critical import app_startup_breakdown
 from spantrail.plans.frames import journey_blocking_calls
 from spantrail.plans.launches import app_startup_report
 from spantrail.plans.network import IDLE_NS, network_sessions, network_use_by_app, sessions
@@ -136,3 +138,21 @@ def test_cycles_by_scope_add_up(spark, odd):
     for r in rows:
         own = sum(t == r.trace_id and r.core_type in (None, core(cpu)) for t, cpu in cpus)
         assert r.utilization == pytest.approx(r.runtime / (length[r.trace_id] * own))
+
+
+def test_launch_reasons_cover_each_moment_once(spark, odd):
+    parts = defaultdict(list)
+    for r in app_startup_breakdown(spark, odd.data_dir).collect():
+        parts[r.trace_id, r.startup_id].append((r.ts, r.ts + r.dur))
+    launches = [r for r in app_startups(spark, odd.data_dir).collect() if r.dur]
+    assert parts.keys() == {(r.trace_id, r.startup_id) for r in launches}
+    for r in launches:
+        mine = sorted(parts[r.trace_id, r.startup_id])
+        assert (mine[0][0], mine[-1][1]) == (r.ts, r.ts + r.dur) and all(a[1] == b[0] for a, b in zip(mine, mine[1:]))
+
+
+def test_downsampling_looks_back_only_without_a_sample_at_the_start(spark):
+    samples = spark.createDataFrame([(1, n, t, float(t)) for n, t in [("a", 1), ("a", 5), ("b", 1), ("b", 6)]], "trace_id long, name string, ts long, value double")
+    counters = samples.selectExpr("*", "cast(null as int) as cpu", "cast(null as long) as pid")
+    windows = spark.createDataFrame([(1, 5, 9)], "trace_id long, start long, end long")
+    assert {(r.name, r.min_value, r.last_value) for r in downsample_counters(counters, windows).collect()} == {("a", 5.0, 5.0), ("b", 1.0, 6.0)}
