@@ -13,7 +13,6 @@ from spantrail.plans.counters import frequency_idle_timeline, piece_power
 from spantrail.plans.energy import thread_energy
 from spantrail.plans.frames import growth_causes
 from spantrail.plans.sched import sched_runs
-from spantrail.plans.slices import build_slices
 from spantrail.plans.web_benchmark import iteration_scores
 from spantrail.sources.corpus import Corpus
 
