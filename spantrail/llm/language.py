@@ -20,7 +20,7 @@ from spantrail.llm.tables import read_table
 UNITS = 8
 STRETCH = 16              # longer words are read in stretches of this many bytes
 SAMPLE_DOCS = 300         # documents drawn for training, for each language
-SAMPLE_CHARS = 20_000     # longer ones are not drawn
+SAMPLE_WORDS = 3_000       # drawn from each of these documents
 STEPS = 400
 BATCH = 512
 RATE = 0.02
@@ -108,12 +108,12 @@ class ByteNetwork:
         return loss, g
 
     def train(self, words: list[bytes], labels: np.ndarray, steps: int = STEPS, seed: int = 0) -> float:
-        """Fit by Adam on random words; returns the last loss."""
+        """Fit by Adam on random words of at most ``STRETCH`` bytes; returns the last loss."""
         rng, loss = np.random.default_rng(seed), 0.0
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         for step in range(1, steps + 1):
             pick = rng.integers(0, len(words), BATCH)
-            loss, g = self.gradients(*as_bytes([words[i][:STRETCH] for i in pick]), labels[pick])
+            loss, g = self.gradients(*as_bytes([words[i] for i in pick]), labels[pick])
             rate = RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
             for k, v in g.items():
                 first[k] += 0.1 * (v - first[k])
@@ -142,14 +142,20 @@ class ByteNetwork:
 def train_on(docs: DataFrame, seed: int = 0) -> ByteNetwork | None:
     """Train on ``doc_id``, ``text`` and ``lang``, or return None where no row has a language.
 
-    Up to ``SAMPLE_DOCS`` documents of each language are drawn by a hash of their id.
+    Up to ``SAMPLE_DOCS`` documents of each language are drawn by a hash of their id, and from each
+    of them up to ``SAMPLE_WORDS`` words, spread over the whole text. Longer words count in pieces.
     """
-    usable = docs.where((F.length("text") <= SAMPLE_CHARS) & F.col("lang").isNotNull())
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     draw = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     ids = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(draw)).where(F.col("n") <= SAMPLE_DOCS)
-    chosen = usable.join(ids.select("doc_id").distinct().hint("broadcast"), "doc_id", "left_semi").select("lang", "text")
-    rows = sorted((r["lang"], r["text"]) for r in chosen.collect())
-    words = [(w, lang) for lang, text in rows for w in text.encode("utf-8").split()]
+    pieces = F.regexp_extract_all("text", F.lit(rf"\S{{1,{STRETCH}}}"), F.lit(0))
+    drawn = F.slice(F.array_sort(F.transform(pieces, lambda w, i: F.struct(F.xxhash64(F.lit(seed), i).alias("at"), w.alias("word")))),
+                    1, SAMPLE_WORDS)
+    chosen = (usable.join(ids.select("doc_id").distinct().hint("broadcast"), "doc_id", "left_semi")
+              .select("lang", drawn["word"].alias("words")))
+    rows = sorted((r["lang"], r["words"]) for r in chosen.collect())
+    words = [(w[i:i + STRETCH], lang) for lang, found in rows for w in map(str.encode, found)
+             for i in range(0, len(w), STRETCH)]
     if not words:
         return None
     languages = sorted({lang for _, lang in words})

@@ -44,9 +44,11 @@ def statistics(text: str) -> list[float]:
     kinds = np.bincount(KINDS[np.minimum(codes, 128)], minlength=8) / len(codes)
     words, lines = text.split(), text.split("\n")
     n = max(1, len(words))
+    stretches = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+    fresh = sum(len(set(s)) / len(s) for s in stretches) / max(1, len(stretches))
     return [*kinds.tolist(), np.log1p(len(codes)) / 10, np.log1p(len(codes) / n), len(set(words)) / n,
             np.log1p(n) / 10, len(set(lines)) / len(lines), np.log1p(n / len(lines)) / 10,
-            text.count("http") / n, len(set(words[:1000])) / min(n, 1000)]
+            text.count("http") / n, fresh]
 
 
 def add_statistics(docs: DataFrame) -> DataFrame:

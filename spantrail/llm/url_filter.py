@@ -28,7 +28,7 @@ VARIABLE_SEGMENT = r"^[0-9]+(\.[A-Za-z]+)?$|^(?=.*[0-9])[0-9A-Fa-f-]{8,}$|^(?=.*
 
 def url_host(url: Column) -> Column:
     """Host of a URL, A-Z lower-cased; empty for null and for text without ``://``."""
-    found = F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)
+    found = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
     return F.coalesce(F.translate(found, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 

@@ -13,20 +13,41 @@ def test_targets_share_out_by_weight_up_to_twice_the_size(spark):
     assert max(levels) == pytest.approx(min(levels))
 
 
-def test_taken_words_meet_the_targets(spark):
+def plain_mix(docs, targets, block):
+    """Words taken of each source, from the schedule point by point."""
+    order = sorted((s for s in targets if targets[s].target >= 1), key=lambda s: (s is None, s or ""))
+    total = sum(targets[s].target for s in order)
+    slots = dict.fromkeys(order, 0)
+    for i in range(round(total / block)):
+        point, low = i * 0.6180339887498949 % 1 * total, 0.0
+        for s in order:
+            low += targets[s].target
+            if point < low:
+                slots[s] += 1
+                break
+    return {s: min(max(n, 1) * block, 2 * targets[s].source_size) for s, n in slots.items()}
+
+
+def test_the_schedule_decides_what_is_taken(spark):
     df = spark.createDataFrame(DOCS, "doc_id long, source string, size long")
-    taken, by_source = {}, {}
-    for r in mix_pieces(df, block_words=500).collect():
-        taken[r.row] = (taken.get(r.row, (0, 0))[0] + r.words, r.size)
-        by_source.setdefault(r.source, [0, r.target])[0] += r.words
-    assert len(taken) == len(DOCS)
-    assert all(words <= 2 * size for words, size in taken.values())
-    assert all(abs(words - target) <= 1 for words, target in by_source.values())
+    targets = {r.source: r for r in source_targets(df).collect()}
+    for block in (50, 3000):
+        taken, by_source, places = {}, {}, set()
+        for r in mix_pieces(df, block_words=block).collect():
+            taken[r.row] = (taken.get(r.row, (0, 0))[0] + r.words, r.size)
+            by_source[r.source] = by_source.get(r.source, 0) + r.words
+            assert (r.position is None) == (r.words == 0) and 0 <= (r.offset or 0) < block
+            places |= {(r.position, r.offset)} if r.words else set()
+        assert len(taken) == len(DOCS) and all(words <= 2 * size for words, size in taken.values())
+        assert by_source == plain_mix(DOCS, targets, block)
+        assert len(places) >= len([1 for words, _ in taken.values() if words])
+        if block == 50:
+            assert all(abs(by_source[s] - r.target) <= 3 * block for s, r in targets.items())
 
 
 def test_whole_documents_and_empty_table(spark):
-    rows = [(1, "a b c", "s", 1), (2, None, None, 2), (3, "d", "t", 3)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    rows = [(1, "a b c", "s", 1, 5), (2, None, None, 2, 5), (3, "d", "t", 3, 5), (3, "d", "t", 3, 5), (None, "e f", "t", 4, 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies int, position int")
     mixed = mix_documents(df)
-    assert mixed.columns == df.columns and {r.doc_id for r in mixed.collect()} <= {1, 3}
+    assert mixed.columns == df.columns and {r.doc_id for r in mixed.collect()} <= {1, 3, None}
     assert mix_documents(df.limit(0)).count() == 0
