@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spantrail.operators.intervals import chunked_running_sum, null_safe_join
+from spantrail.session import materialize
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float]) -> DataFrame:
-    """Exact percentiles with linear interpolation (rank ``p * (n - 1)``) per group.
+# Whole numbers that one task ranks for a group, so its rows are bounded whatever the group's size.
+VALUES_PER_CHUNK = 10_000_000
 
-    Rows of a group are sorted once (spilling as needed) and the two neighbouring ranks of each
-    percentile are picked with conditional aggregates, so no group is held in memory.
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float], count: str | None = None) -> DataFrame:
+    """Exact percentiles with linear interpolation (rank ``p * (n - 1)``) per group, over non-null values.
+
+    Equal values are counted before the shuffle and ranked by running counts over ranges of values,
+    so a group that holds most rows is spread over many tasks. ``count`` names a column for the
+    number of values in the group.
     """
-    w = Window.partitionBy(*keys).orderBy(value)
-    r = df.select(*keys, value, (F.row_number().over(w) - 1).alias("_rk"),
-                  F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"))
+    counted = materialize(df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    ranked = chunked_running_sum(counted, keys, "_v", "_c", "_upto", chunk_ns=VALUES_PER_CHUNK)
+    r = null_safe_join(ranked, counted.groupBy(*keys).agg(F.sum("_c").alias("_n")), keys)
+    at = lambda rank: F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_c") <= rank), F.col("_v")))
     aggs = []
     for name, p in ps.items():
         pos = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [F.max(F.when(F.col("_rk") == lo, F.col(value))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("_rk") == hi, F.col(value))).alias(f"_{name}_hi"),
-                 F.max(pos - lo).alias(f"_{name}_f")]
-    g = r.groupBy(*keys).agg(*aggs)
+        aggs += [at(F.floor(pos)).alias(f"_{name}_lo"), at(F.ceil(pos)).alias(f"_{name}_hi"), F.max(pos - F.floor(pos)).alias(f"_{name}_f")]
+    g = r.groupBy(*keys).agg(F.max("_n").alias("_n"), *aggs)
     return g.select(*keys, *[(F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f"))
-                             .cast("double").alias(n) for n in ps])
+                             .cast("double").alias(n) for n in ps], *([F.col("_n").alias(count)] if count else []))

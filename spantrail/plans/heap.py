@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spantrail.operators.trees import ancestor_closure, with_self
-from spantrail.session import checkpoint_dir
+from spantrail.session import checkpoint_dir, materialize
 from spantrail.sources.corpus import Corpus
 
 DUMP = ["trace_id", "pid", "dump_ts"]
@@ -400,3 +400,30 @@ def heap_class_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     checkpoint_dir(spark)
     return class_tree(c.heap_objects, analyse_graph(c.heap_objects, c.heap_refs).checkpoint())
+
+
+def class_references(objects: DataFrame, refs: DataFrame, reachable: DataFrame) -> DataFrame:
+    """References between classes per field, from reachable owners; equal references count once.
+
+    ``reachable`` holds the ``object_id`` of reachable objects. Owners and owned objects are counted
+    apart, each once in its row, so no set of objects is gathered in one place.
+    """
+    edges = refs.filter(F.col("owned_id").isNotNull() & (F.col("field_name") != WEAK_REFERENT_FIELD)) \
+        .select("owner_id", "field_name", "owned_id").distinct()
+    owner = objects.join(reachable, "object_id", "left_semi").select(
+        F.col("object_id").alias("owner_id"), *DUMP, F.col("class_name").alias("owner_class"))
+    owned = objects.select(F.col("object_id").alias("owned_id"), *DUMP, F.col("class_name").alias("owned_class"), "self_size", "native_size")
+    row = [*DUMP, "owner_class", "field_name", "owned_class"]
+    edges = materialize(edges.join(owner, "owner_id").join(owned, ["owned_id", *DUMP]))
+    held = (edges.groupBy(*row, "owned_id").agg(F.count(F.lit(1)).alias("n"), F.first("self_size").alias("size"), F.first("native_size").alias("native"))
+            .groupBy(*row).agg(F.sum("n").alias("n_refs"), F.count(F.lit(1)).alias("n_owned"),
+                               F.sum("size").alias("owned_size"), F.sum("native").alias("owned_native")))
+    holders = edges.groupBy(*row, "owner_id").agg(F.lit(1).alias("one")).groupBy(*row).agg(F.count("one").alias("n_owners"))
+    return held.join(holders, row).select(*row, "n_refs", "n_owners", "n_owned", "owned_size", "owned_native")
+
+
+def heap_class_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes keep objects of which other classes in memory, and through which fields."""
+    c = Corpus(spark, data_dir)
+    graph = analyse_graph(c.heap_objects, c.heap_refs)
+    return class_references(c.heap_objects, c.heap_refs, graph.filter(F.col("reachable")).select("object_id"))

@@ -70,7 +70,7 @@ def run_query(source: DataFrame, spec: QuerySpec) -> DataFrame:
     for out, col in medians.items():
         med = exact_percentiles(df, keys, col, {out: 0.5})
         cond = reduce(lambda a, b: a & b, [result[k].eqNullSafe(med[k]) for k in keys])
-        result = result.join(med, cond).select(result["*"], med[out])
+        result = result.join(med, cond, "left").select(result["*"], med[out])
     cols = [*keys, *spec.aggregates]
     return result.select(*cols)
 
