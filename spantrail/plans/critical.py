@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spantrail.functions.text import glob
-from spantrail.operators.intervals import interval_join, sweep_segments
+from spantrail.operators.intervals import interval_join, merge_intervals, sweep_segments
 from spantrail.plans.async_flows import app_startups
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.cpu import attribute_runs, thread_owners
 from spantrail.plans.processes import package_of, process_lifetimes, resolve_lifetime
-from spantrail.plans.sched import sched_runs, thread_states, transition_order
+from spantrail.plans.sched import irq_intervals, sched_runs, thread_states, transition_order
 from spantrail.plans.slice_reports import flatten_slices
 from spantrail.plans.slices import build_slices, distinct_events
 from spantrail.session import checkpoint_dir, materialize
 from spantrail.sources.corpus import Corpus
 
-MAX_HOPS = 1_000
-
 
 def waker_states(states: DataFrame) -> DataFrame:
     """Thread states with ``end`` and, for sleeping states, the thread whose wakeup ended them."""
@@ -29,11 +27,12 @@ def waker_states(states: DataFrame) -> DataFrame:
                                                 F.lead("waker_tid").over(w)))
 
 
-def critical_path(roots: DataFrame, states: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def critical_path(roots: DataFrame, states: DataFrame) -> DataFrame:
     """Split each root interval (``trace_id, root_seq, tid, ts, end``) into the work that ended
     its waits: running time of the thread itself, and for each sleep ended by another thread's
     wakeup, that thread's time over the same span, followed recursively. Sleeps with no known
-    waker and runnable waits stay on the waiting thread with their state."""
+    waker and runnable waits stay on the waiting thread with their state. Chains end by themselves,
+    as none holds a thread twice."""
     checkpoint_dir(roots.sparkSession)
     # The state table is joined in every round, so it is written once.
     st = materialize(states.select("trace_id", "tid", "ts", "end", "state", "woken_by"))
@@ -42,7 +41,7 @@ def critical_path(roots: DataFrame, states: DataFrame, max_hops: int = MAX_HOPS)
     work = roots.select("trace_id", "root_seq", "tid", "ts", "end", F.lit(0).alias("hops"),
                         F.array(F.col("tid")).alias("chain")).checkpoint()
     finished = []
-    for hop in range(max_hops):
+    while not work.isEmpty():
         pieces = interval_join(work, st, ["trace_id", "tid"]).select(
             "trace_id", "root_seq", "tid", F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"), "state",
             "woken_by", "hops", "chain")
@@ -54,9 +53,8 @@ def critical_path(roots: DataFrame, states: DataFrame, max_hops: int = MAX_HOPS)
                                               (F.col("hops") + 1).alias("hops"),
                                               F.concat("chain", F.array(F.col("woken_by"))).alias("chain"))
                 .checkpoint())
-        if work.isEmpty():
-            return reduce(lambda a, b: a.unionByName(b), finished)
-    raise RuntimeError("wakeup chains did not end")
+    return reduce(lambda a, b: a.unionByName(b), finished) if finished else work.select(
+        "trace_id", "root_seq", "tid", "ts", "end", F.lit(None).cast("string").alias("state"), "hops")
 
 
 def thread_critical_path(spark: SparkSession, data_dir: str, name_glob: str = "postAndWait") -> DataFrame:
@@ -74,14 +72,22 @@ def thread_critical_path(spark: SparkSession, data_dir: str, name_glob: str = "p
                       F.col("hops").cast("int"))
 
 
+def interrupts(sched_events: DataFrame) -> DataFrame:
+    """``trace_id, cpu, ts, end``: when each CPU handled interrupts of any kind, nested ones merged."""
+    kinds = [irq_intervals(sched_events, f"{kind}_entry", f"{kind}_exit") for kind in ("irq_handler", "softirq")]
+    handled = kinds[0].unionByName(kinds[1]).withColumn("end", F.col("ts") + F.col("dur"))
+    return merge_intervals(handled, ["trace_id", "cpu"]).select("trace_id", "cpu", "ts", "end")
+
+
 # Slice names that stand for I/O in a startup breakdown.
 IO_SLICE_NAMES = ["readFile", "sqlite query"]
 
 
 def app_startup_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment of each app startup attributed to one reason on the launching thread:
-    ``io`` for I/O slices, else the name of the innermost other slice, else the thread state
-    (``running``, ``runnable``, ``sleeping``, ``blocked``), else ``unknown``."""
+    ``io`` for I/O slices, else the name of the innermost other slice, else ``interrupt`` where one
+    held the CPU that the thread ran on, else the thread state (``running``, ``runnable``,
+    ``sleeping``, ``blocked``), else ``unknown``."""
     c = Corpus(spark, data_dir)
     bounds = trace_bounds(c)
     ev = distinct_events(c.trace_events)
@@ -105,21 +111,24 @@ def app_startup_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"))
     by_slice = pieces.filter(F.col("slice_seq").isNotNull() & (F.col("slice_seq") != F.col("launch_seq")))
     rest = pieces.filter(F.col("slice_seq").isNull() | (F.col("slice_seq") == F.col("launch_seq")))
-    states = close_open(thread_states(c.sched_events), bounds).select("trace_id", "tid", "ts", "end", "state")
-    rs = interval_join(rest, states, ["trace_id", "tid"]).select(
-        "trace_id", "startup_id", F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"),
+    states = close_open(thread_states(c.sched_events), bounds).select("trace_id", "tid", "ts", "end", "state", "cpu")
+    rs = materialize(interval_join(rest, states, ["trace_id", "tid"]).select(
+        "trace_id", "startup_id", "cpu", F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"),
         F.when(F.col("state") == "Running", "running").when(F.col("state").isin("R", "R+"), "runnable")
         .when(F.col("state") == "S", "sleeping").when(F.col("state").isin("D", "DK"), "blocked")
-        .otherwise(F.lower(F.col("state"))).alias("reason"))
+        .otherwise(F.lower(F.col("state"))).alias("reason")))
+    hits = interval_join(rs.filter(F.col("reason") == "running"), interrupts(c.sched_events), ["trace_id", "cpu"]).select(
+        "trace_id", "startup_id", F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"), F.lit(True).alias("value"))
     labelled = by_slice.select("trace_id", "startup_id", "ts", "end",
                                F.when(F.col("owner_name").isin(*IO_SLICE_NAMES), "io")
                                .otherwise(F.concat(F.lit("slice:"), F.col("owner_name"))).alias("reason"))
-    parts = labelled.unionByName(rs)
+    parts = labelled.unionByName(rs.drop("cpu"))
     # Whatever no part covers is unknown; the sweep finds it between the others.
     launches = st.filter(F.col("end") > F.col("ts")).select("trace_id", "startup_id", "ts", "end", F.lit(True).alias("value"))
-    pieces = sweep_segments({"launch": launches, "reason": parts.withColumnRenamed("reason", "value")}, ["trace_id", "startup_id"])
+    pieces = sweep_segments({"launch": launches, "reason": parts.withColumnRenamed("reason", "value"), "interrupt": hits},
+                            ["trace_id", "startup_id"])
     return pieces.select("trace_id", "startup_id", "ts", (F.col("end") - F.col("ts")).alias("dur"),
-                         F.coalesce("reason", F.lit("unknown")).alias("reason"))
+                         F.when(F.col("interrupt"), "interrupt").otherwise(F.coalesce("reason", F.lit("unknown"))).alias("reason"))
 
 
 def redact_by_package(spark: SparkSession, data_dir: str, package: str | None = None) -> DataFrame:

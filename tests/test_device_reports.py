@@ -10,7 +10,7 @@ from spantrail.plans.async_flows import app_startups
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.counters import downsample_counters
 from spantrail.plans.cpu import cpu_cycles_breakdown, finished_runs, frequency_intervals
-from spantrail.plans.critical import app_startup_breakdown
+from spantrail.plans.critical import app_startup_breakdown, interrupts
 from spantrail.plans.frames import journey_blocking_calls
 from spantrail.plans.launches import app_startup_report
 from spantrail.plans.network import IDLE_NS, network_sessions, network_use_by_app, sessions
@@ -141,9 +141,12 @@ def test_cycles_by_scope_add_up(spark, odd):
 
 
 def test_launch_reasons_cover_each_moment_once(spark, odd):
-    parts = defaultdict(list)
+    parts, busy = defaultdict(list), defaultdict(list)
+    for r in interrupts(odd.sched_events).collect():
+        busy[r.trace_id].append((r.ts, r.end))
     for r in app_startup_breakdown(spark, odd.data_dir).collect():
         parts[r.trace_id, r.startup_id].append((r.ts, r.ts + r.dur))
+        assert r.reason != "interrupt" or any(a <= r.ts and r.ts + r.dur <= b for a, b in busy[r.trace_id])
     launches = [r for r in app_startups(spark, odd.data_dir).collect() if r.dur]
     assert parts.keys() == {(r.trace_id, r.startup_id) for r in launches}
     for r in launches:
