@@ -5,8 +5,12 @@ cross dumps, which are weak) is done with Spark joins over the whole corpus. Bre
 levels and immediate dominators are sequential graph algorithms, so they run once per dump in
 a cogrouped pandas function over that dump's objects and edges: a dump is one process's heap,
 so its size is bounded by the memory of the device that produced it, not by the corpus.
-Retained sizes and counts are then subtree sums over the dominator tree, computed in Spark by
-path doubling.
+That pass also numbers the dominator tree in preorder, where the objects that one object dominates
+follow it without a gap. Retained sizes are therefore differences of running sums in Spark, and
+their cost does not depend on how deep the tree is.
+
+Files of heap objects are far smaller than their rows in memory, so Spark would take the table for
+small enough to broadcast. Joins with all objects are merge joins for that reason.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spantrail.operators.intervals import chunked_running_sum, null_safe_join
 from spantrail.operators.trees import ancestor_closure, with_self
 from spantrail.session import checkpoint_dir, materialize
 from spantrail.sources.corpus import Corpus
@@ -24,6 +29,8 @@ from spantrail.sources.corpus import Corpus
 DUMP = ["trace_id", "pid", "dump_ts"]
 # Field holding the referent of weak, soft and phantom references; it does not keep objects alive.
 WEAK_REFERENT_FIELD = "java.lang.ref.Reference.referent"
+# Objects of one dump whose sizes one task sums up.
+OBJECTS_PER_CHUNK = 1_000_000
 
 
 def validate_graph(objects: DataFrame, refs: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def strong_edges(objects: DataFrame, refs: DataFrame) -> DataFrame:
         .select("owner_id", "owned_id")
     owner = obj.select(F.col("object_id").alias("owner_id"), *[F.col(k).alias(f"o_{k}") for k in DUMP])
     owned = obj.select(F.col("object_id").alias("owned_id"), *[F.col(k).alias(f"t_{k}") for k in DUMP])
-    e = r.join(owner, "owner_id").join(owned, "owned_id")
+    e = r.join(owner.hint("merge"), "owner_id").join(owned.hint("merge"), "owned_id")
     e = e.select("owner_id", "owned_id", *[F.col(f"o_{k}").alias(k) for k in DUMP],
                  *[F.col(f"t_{k}") for k in DUMP])
     same = (F.col("trace_id") == F.col("t_trace_id")) & (F.col("pid") == F.col("t_pid")) \
@@ -71,11 +78,12 @@ def strong_edges(objects: DataFrame, refs: DataFrame) -> DataFrame:
     return e.filter(same).select(*DUMP, "owner_id", "owned_id").distinct()
 
 
-GRAPH_SCHEMA = ("object_id long, trace_id long, reachable boolean, level int, parent_id long, idom_id long")
+GRAPH_SCHEMA = ("object_id long, trace_id long, reachable boolean, level int, parent_id long, idom_id long, "
+                "dom_order long, dominated_count long, dom_depth int")
 
 
 def _analyse_dump(objs: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """BFS levels with smallest-id parents, and immediate dominators from a virtual root.
+    """BFS levels with smallest-id parents, and the dominator tree below a virtual root.
 
     Dominators use the iterative intersection algorithm of Cooper, Harvey and Kennedy over a
     reverse post-order of the reachable graph.
@@ -151,6 +159,18 @@ def _analyse_dump(objs: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
             if new is not None and idom[v] != new:
                 idom[v] = new
                 changed = True
+    # Preorder of the dominator tree. A dominator comes before all it dominates in ``rpo``.
+    count = [1] * (n + 1)
+    for v in reversed(rpo[1:]):
+        count[idom[v]] += count[v]
+    dom_order: list[int | None] = [None] * n
+    dom_depth: list[int | None] = [None] * n + [-1]
+    free = [0] * (n + 1)
+    for v in rpo[1:]:
+        d = idom[v]
+        dom_order[v], dom_depth[v] = free[d], dom_depth[d] + 1
+        free[d] += count[v]
+        free[v] = dom_order[v] + 1
     out_idom = [None if (idom[i] is None or idom[i] == n) else ids[idom[i]] for i in range(n)]
     return pd.DataFrame({
         "object_id": ids,
@@ -159,11 +179,15 @@ def _analyse_dump(objs: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         "level": pd.array([lv if lv >= 0 else None for lv in level], dtype="Int32"),
         "parent_id": pd.array([ids[p] if p is not None else None for p in parent], dtype="Int64"),
         "idom_id": pd.array(out_idom, dtype="Int64"),
+        "dom_order": pd.array(dom_order, dtype="Int64"),
+        "dominated_count": pd.array([c if o is not None else None for c, o in zip(count, dom_order)], dtype="Int64"),
+        "dom_depth": pd.array(dom_depth[:n], dtype="Int32"),
     })
 
 
 def analyse_graph(objects: DataFrame, refs: DataFrame) -> DataFrame:
-    """Per object: ``reachable``, BFS ``level`` and ``parent_id``, and dominator ``idom_id``."""
+    """Per object: ``reachable``, BFS ``level`` and ``parent_id``; its immediate dominator ``idom_id``, preorder
+    position ``dom_order`` and ``dom_depth`` in the dominator tree, and ``dominated_count`` with itself."""
     objs = objects.select(*DUMP, "object_id", F.col("root_type").isNotNull().alias("is_root"))
     edges = strong_edges(objects, refs)
     return (objs.groupBy(*DUMP).cogroup(edges.groupBy(*DUMP))
@@ -177,28 +201,24 @@ def heap_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
                                                               "parent_id")
 
 
-def dominator_tree(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, closure)`` of the dominator tree of the reachable objects."""
-    nodes = (graph.filter(F.col("reachable"))
-             .select("trace_id", F.col("object_id").alias("id"), F.col("idom_id").alias("parent_id")))
-    return nodes, ancestor_closure(nodes, ["trace_id"])
+def retained_objects(objects: DataFrame, graph: DataFrame) -> DataFrame:
+    """Reachable objects with their dump, class, place in the dominator tree and retained sizes."""
+    place = graph.filter(F.col("reachable")).select("object_id", "idom_id", "dom_order", "dominated_count", "dom_depth")
+    sizes = objects.select("object_id", *DUMP, "class_name", "self_size", "native_size")
+    o = chunked_running_sum(place.join(sizes.hint("merge"), "object_id"), DUMP, "dom_order", ["self_size", "native_size"],
+                            ["_self", "_native"], chunk_ns=OBJECTS_PER_CHUNK)
+    # What an object dominates ends ``dominated_count - 1`` places after it.
+    ends = o.select(*DUMP, F.col("dom_order").alias("_last"), F.col("_self").alias("_self_end"), F.col("_native").alias("_native_end"))
+    o = null_safe_join(o.withColumn("_last", F.col("dom_order") + F.col("dominated_count") - 1), ends.hint("merge"), [*DUMP, "_last"])
+    return o.select("object_id", *DUMP, "class_name", "self_size", "idom_id", "dom_order", "dominated_count", "dom_depth",
+                    (F.col("_self_end") - F.col("_self") + F.col("self_size")).alias("retained_size"),
+                    (F.col("_native_end") - F.col("_native") + F.col("native_size")).alias("retained_native"))
 
 
-def dominator_stats(objects: DataFrame, graph: DataFrame, tree: tuple[DataFrame, DataFrame] | None = None
-                    ) -> DataFrame:
+def dominator_stats(objects: DataFrame, graph: DataFrame) -> DataFrame:
     """Dominated count, retained sizes and dominator depth of every reachable object."""
-    reach = graph.filter(F.col("reachable")).select("object_id", "trace_id", "idom_id")
-    nodes, cl = tree or dominator_tree(graph)
-    sizes = objects.select(F.col("object_id").alias("id"), "self_size", "native_size")
-    sub = (with_self(cl, nodes, ["trace_id"]).join(sizes, "id")
-           .groupBy("trace_id", F.col("ancestor").alias("object_id"))
-           .agg(F.count(F.lit(1)).alias("dominated_count"), F.sum("self_size").alias("retained_size"),
-                F.sum("native_size").alias("retained_native")))
-    depth = cl.groupBy(F.col("id").alias("object_id")).agg(F.count(F.lit(1)).alias("dom_depth"))
-    return (reach.join(sub, ["trace_id", "object_id"]).join(depth, "object_id", "left")
-            .select("object_id", "trace_id", "idom_id", F.col("dominated_count").cast("bigint"),
-                    F.col("retained_size").cast("bigint"), F.col("retained_native").cast("bigint"),
-                    F.coalesce("dom_depth", F.lit(0)).cast("int").alias("dom_depth")))
+    return retained_objects(objects, graph).select("object_id", "trace_id", "idom_id", "dominated_count", "retained_size",
+                                                   "retained_native", "dom_depth")
 
 
 def heap_dominator_retained(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,14 +236,13 @@ def class_stats(objects: DataFrame, graph: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.sum("self_size").alias("self_size"),
         F.count(F.when(F.col("reachable"), 1)).alias("reachable_count"),
         F.coalesce(F.sum(F.when(F.col("reachable"), F.col("self_size"))), F.lit(0)).alias("reachable_size"))
-    tree = dominator_tree(graph)
-    cl = tree[1]
+    cl = dominator_tree(graph)[1]
     cls = o.select(F.col("object_id").alias("id"), "class_name")
     # Instances nested under another instance of their class are covered by the outer one.
     nested = (cl.join(cls, "id").join(cls.select(F.col("id").alias("ancestor"), F.col("class_name").alias("a_cls")),
                                       "ancestor")
               .filter(F.col("class_name") == F.col("a_cls")).select("id").distinct())
-    stats = dominator_stats(objects, graph, tree)
+    stats = dominator_stats(objects, graph)
     top = (stats.select("object_id", "dominated_count", "retained_size")
            .join(nested.withColumnRenamed("id", "object_id"), "object_id", "left_anti")
            .join(o.select("object_id", *DUMP, "class_name"), "object_id"))
@@ -254,7 +273,7 @@ def ordered_edges(objects: DataFrame, refs: DataFrame) -> DataFrame:
         .groupBy("owner_id", "owned_id").agg(F.min("field_name").alias("field_name"))
     owner = obj.select(F.col("object_id").alias("owner_id"), *[F.col(k).alias(f"o_{k}") for k in DUMP])
     owned = obj.select(F.col("object_id").alias("owned_id"), *[F.col(k).alias(f"t_{k}") for k in DUMP])
-    e = r.join(owner, "owner_id").join(owned, "owned_id")
+    e = r.join(owner.hint("merge"), "owner_id").join(owned.hint("merge"), "owned_id")
     same = reduce(lambda a, b: a & b, [F.col(f"o_{k}") == F.col(f"t_{k}") for k in DUMP])
     return e.filter(same).select(*[F.col(f"o_{k}").alias(k) for k in DUMP], "owner_id", "owned_id", "field_name")
 
@@ -376,6 +395,13 @@ def heap_graph_bounded_search(spark: SparkSession, data_dir: str, budget: int =
             .applyInPandas(_bounded_dump(budget), BOUNDED_SCHEMA))
 
 
+def dominator_tree(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(nodes, closure)`` of the dominator tree of the reachable objects."""
+    nodes = (graph.filter(F.col("reachable"))
+             .select("trace_id", F.col("object_id").alias("id"), F.col("idom_id").alias("parent_id")))
+    return nodes, ancestor_closure(nodes, ["trace_id"])
+
+
 def class_tree(objects: DataFrame, graph: DataFrame) -> DataFrame:
     """Dominator tree merged by class path: each reachable object's path of classes from the
     root down its dominator chain, with consecutive repeats of one class collapsed."""
