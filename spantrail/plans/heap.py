@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spantrail.operators.intervals import chunked_running_sum, null_safe_join
@@ -229,38 +229,24 @@ def heap_dominator_retained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_stats(objects: DataFrame, graph: DataFrame) -> DataFrame:
     """Per dump and class: all, reachable and dominated (retained) object counts and bytes."""
-    o = objects.select("object_id", *DUMP, "class_name", "self_size")
-    g = graph.select("object_id", "reachable", "idom_id")
-    og = o.join(g, "object_id", "left")
-    totals = og.groupBy(*DUMP, "class_name").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("self_size").alias("self_size"),
-        F.count(F.when(F.col("reachable"), 1)).alias("reachable_count"),
-        F.coalesce(F.sum(F.when(F.col("reachable"), F.col("self_size"))), F.lit(0)).alias("reachable_size"))
-    cl = dominator_tree(graph)[1]
-    cls = o.select(F.col("object_id").alias("id"), "class_name")
+    row = [*DUMP, "class_name"]
+    totals = objects.groupBy(*row).agg(F.count(F.lit(1)).alias("count"), F.sum("self_size").alias("self_size"))
     # Instances nested under another instance of their class are covered by the outer one.
-    nested = (cl.join(cls, "id").join(cls.select(F.col("id").alias("ancestor"), F.col("class_name").alias("a_cls")),
-                                      "ancestor")
-              .filter(F.col("class_name") == F.col("a_cls")).select("id").distinct())
-    stats = dominator_stats(objects, graph)
-    top = (stats.select("object_id", "dominated_count", "retained_size")
-           .join(nested.withColumnRenamed("id", "object_id"), "object_id", "left_anti")
-           .join(o.select("object_id", *DUMP, "class_name"), "object_id"))
-    dom = top.groupBy(*DUMP, "class_name").agg(F.sum("dominated_count").alias("dominated_count"),
-                                               F.sum("retained_size").alias("dominated_size"))
-    out = totals.join(dom, [*DUMP, "class_name"], "left")
-    return out.select(*DUMP, "class_name", F.col("count").cast("bigint"), F.col("self_size").cast("bigint"),
-                      F.col("reachable_count").cast("bigint"), F.col("reachable_size").cast("bigint"),
-                      F.coalesce("dominated_count", F.lit(0)).cast("bigint").alias("dominated_count"),
-                      F.coalesce("dominated_size", F.lit(0)).cast("bigint").alias("dominated_size"))
+    before = Window.partitionBy(*row).orderBy("dom_order").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max(F.col("dom_order") + F.col("dominated_count")).over(before), F.lit(0))
+    o = retained_objects(objects, graph).withColumn("_outer", covered <= F.col("dom_order"))
+    reach = o.groupBy(*row).agg(
+        F.count(F.lit(1)).alias("reachable_count"), F.sum("self_size").alias("reachable_size"),
+        F.sum(F.when(F.col("_outer"), F.col("dominated_count"))).alias("dominated_count"),
+        F.sum(F.when(F.col("_outer"), F.col("retained_size"))).alias("dominated_size"))
+    return null_safe_join(totals, reach, row, "left").select(
+        *row, "count", "self_size", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in reach.columns[len(row):]])
 
 
 def heap_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heap dump and class: total, reachable and retained object counts and bytes."""
     c = Corpus(spark, data_dir)
-    # The per-dump graph pass feeds several joins; it is materialized once in the checkpoint folder.
-    checkpoint_dir(spark)
-    return class_stats(c.heap_objects, analyse_graph(c.heap_objects, c.heap_refs).checkpoint())
+    return class_stats(c.heap_objects, analyse_graph(c.heap_objects, c.heap_refs))
 
 
 # Ordered traversals ------------------------------------------------------------------------
