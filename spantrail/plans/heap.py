@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spantrail.operators.intervals import chunked_running_sum, null_safe_join
-from spantrail.operators.trees import ancestor_closure, with_self
-from spantrail.session import checkpoint_dir, materialize
+from spantrail.session import materialize
 from spantrail.sources.corpus import Corpus
 
 DUMP = ["trace_id", "pid", "dump_ts"]
@@ -381,27 +380,27 @@ def heap_graph_bounded_search(spark: SparkSession, data_dir: str, budget: int =
             .applyInPandas(_bounded_dump(budget), BOUNDED_SCHEMA))
 
 
-def dominator_tree(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, closure)`` of the dominator tree of the reachable objects."""
-    nodes = (graph.filter(F.col("reachable"))
-             .select("trace_id", F.col("object_id").alias("id"), F.col("idom_id").alias("parent_id")))
-    return nodes, ancestor_closure(nodes, ["trace_id"])
+def class_paths(objects: DataFrame) -> DataFrame:
+    """``object_id`` and ``class_path``, the classes down its dominator chain with repeats collapsed.
+
+    Each round puts the path of the object at the top of a path before it, which doubles the length
+    of chain that the paths cover. There is one row per object in every round.
+    """
+    paths = materialize(objects.select("object_id", F.col("idom_id").alias("above"), F.array("class_name").alias("class_path")))
+    while not (rest := paths.filter(F.col("above").isNotNull())).isEmpty():
+        top = paths.select(F.col("object_id").alias("above"), F.col("above").alias("_next"), F.col("class_path").alias("_head"))
+        again = F.element_at("_head", -1) == F.element_at("class_path", 1)
+        tail = F.when(again, F.slice("class_path", F.lit(2), F.size("class_path"))).otherwise(F.col("class_path"))
+        longer = rest.join(top.hint("merge"), "above").select("object_id", F.col("_next").alias("above"), F.concat("_head", tail).alias("class_path"))
+        paths = materialize(paths.filter(F.col("above").isNull()).unionByName(longer))
+    return paths.select("object_id", "class_path")
 
 
 def class_tree(objects: DataFrame, graph: DataFrame) -> DataFrame:
     """Dominator tree merged by class path: each reachable object's path of classes from the
     root down its dominator chain, with consecutive repeats of one class collapsed."""
-    nodes, cl = dominator_tree(graph)
-    cls = objects.select(F.col("object_id").alias("id"), "class_name", "self_size", *DUMP)
-    anc = (with_self(cl, nodes, ["trace_id"])
-           .join(cls.select(F.col("id").alias("ancestor"), F.col("class_name").alias("a_cls")), "ancestor"))
-    paths = anc.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
-        (-F.col("distance")).alias("o"), F.col("a_cls").alias("c")))).alias("_p"))
-    classes = F.transform("_p", lambda x: x["c"])
-    collapsed = F.filter(classes, lambda x, i: F.when(i == 0, F.lit(True)).otherwise(x != F.element_at(classes, i)))
-    p = paths.select("id", collapsed.alias("class_path")).join(cls, "id")
-    stats = dominator_stats(objects, graph).select(F.col("object_id").alias("id"), "retained_size")
-    return (p.join(stats, "id").groupBy(*DUMP, "class_path").agg(
+    o = materialize(retained_objects(objects, graph))
+    return (o.join(class_paths(o).hint("merge"), "object_id").groupBy(*DUMP, "class_path").agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("self_size").alias("self_size"),
         F.sum("retained_size").alias("retained_size"))
         .withColumn("depth", (F.size("class_path") - 1).cast("int")))
@@ -410,8 +409,7 @@ def class_tree(objects: DataFrame, graph: DataFrame) -> DataFrame:
 def heap_class_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominator tree of each heap dump merged by class path, runs of one class collapsed."""
     c = Corpus(spark, data_dir)
-    checkpoint_dir(spark)
-    return class_tree(c.heap_objects, analyse_graph(c.heap_objects, c.heap_refs).checkpoint())
+    return class_tree(c.heap_objects, analyse_graph(c.heap_objects, c.heap_refs))
 
 
 def class_references(objects: DataFrame, refs: DataFrame, reachable: DataFrame) -> DataFrame:

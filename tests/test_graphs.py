@@ -1,8 +1,9 @@
 """Heap-graph dominators and reachability on a literal graph, checked against node removal."""
 
 import pandas as pd
+import pytest
 
-from spantrail.plans.heap import analyse_graph, dominator_stats
+from spantrail.plans.heap import analyse_graph, class_stats, class_tree, dominator_stats
 
 OBJ_COLS = ("object_id long, trace_id long, pid long, dump_ts long, class_name string, heap_type string, "
             "self_size long, native_size long, root_type string")
@@ -82,3 +83,33 @@ def test_bfs_levels_and_smallest_parent(spark):
     assert g.loc[ids["D"], "level"] == 2
     # D is reached from A and B at level 1; the smaller id wins.
     assert g.loc[ids["D"], "parent_id"] == min(ids["A"], ids["B"])
+
+
+def test_deep_chain_keeps_one_row_per_object(spark):
+    """A linked list of 300 objects: its pairs of dominator and dominated object would be 44,850 rows."""
+    n = 300
+    objects = spark.range(1, n + 1).selectExpr(
+        "id object_id", "1L trace_id", "1L pid", "0L dump_ts", "if(id <= 2, 'List', 'Node') class_name", "'app' heap_type",
+        "id self_size", "1L native_size", "if(id = 1, 'ROOT', null) root_type")
+    refs = spark.range(1, n).selectExpr("id owner_id", "id + 1 owned_id", "'next' field_name", "'t' field_type")
+    written = []
+    checkpoint = type(objects).checkpoint
+
+    def counted(df, *args, **kwargs):
+        out = checkpoint(df, *args, **kwargs)
+        written.append(out.count())
+        return out
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(objects), "checkpoint", counted)
+        graph = analyse_graph(objects, refs)
+        stats = {r.object_id: (r.dominated_count, r.retained_size, r.retained_native, r.dom_depth)
+                 for r in dominator_stats(objects, graph).collect()}
+        classes = {r.class_name: (r["count"], r.reachable_count, r.dominated_count, r.dominated_size)
+                   for r in class_stats(objects, graph).collect()}
+        paths = {tuple(r.class_path): (r.n_objects, r.self_size, r.depth) for r in class_tree(objects, graph).collect()}
+    total = n * (n + 1) // 2
+    assert stats == {i: (n - i + 1, total - i * (i - 1) // 2, n - i + 1, i - 1) for i in range(1, n + 1)}
+    assert classes == {"List": (2, 2, n, total), "Node": (n - 2, n - 2, n - 2, total - 3)}
+    assert paths == {("List",): (2, 3, 0), ("List", "Node"): (n - 2, total - 3, 1)}
+    assert max(written) <= n
