@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from spantrail.functions.text import glob, normalize_name
+from spantrail.operators import intervals
 from spantrail.operators.intervals import interval_join, merge_intervals, overlap_count, sweep_segments
 from spantrail.operators.trees import ancestor_closure
 from spantrail.plans.counters import leading_intervals
@@ -236,3 +237,14 @@ def test_chunk_rule_uses_real_input_size(spark, tiny):
     spark.conf.set("spantrail.test.forced", "2")
     assert chunk_ns_for(derived, "spantrail.test.forced") == 2_000_000_000
     spark.conf.unset("spantrail.test.forced")
+
+
+def test_partitions_for_windows_grow_with_the_input(spark, scratch_dir, monkeypatch):
+    """Small shuffle partitions stay apart, as windows need far more memory than their compressed size."""
+    path = f"{scratch_dir}/spread"
+    spark.range(20_000).selectExpr("id % 500 k", "uuid() v").write.parquet(path)
+    monkeypatch.setattr(intervals, "INPUT_BYTES_PER_TASK", 20_000)
+    df = spark.read.parquet(path)
+    spread = intervals.spread_by_keys(df, ["k"])
+    assert spread.rdd.getNumPartitions() == -(-intervals.input_bytes(df) // 20_000) > 20
+    assert spread.groupBy("k").count().filter("count = 40").count() == 500
