@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spantrail.functions.text import glob
 from spantrail.operators.intervals import interval_join, merge_intervals, sweep_segments
-from spantrail.plans.async_flows import app_startups
+from spantrail.plans.async_flows import app_startups, launch_marks
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.cpu import attribute_runs, thread_owners
 from spantrail.plans.processes import package_of, process_lifetimes, resolve_lifetime
@@ -91,24 +91,26 @@ def app_startup_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     bounds = trace_bounds(c)
     ev = distinct_events(c.trace_events)
-    slices = build_slices(ev, deduplicated=True)[0]
-    starts = app_startups(spark, data_dir)
-    launch = (slices.filter(F.col("name").startswith("launching: ") & (F.col("dur") >= 0))
+    marks = launch_marks(build_slices(ev, deduplicated=True)[0])
+    starts = app_startups(spark, data_dir, marks)
+    launch = (marks.filter(F.col("name").startswith("launching: ") & (F.col("dur") >= 0))
               .select("trace_id", "pid", "tid", F.col("slice_seq").alias("launch_seq"), "ts"))
     st = starts.join(launch, ["trace_id", "ts"]).withColumn("end", F.col("ts") + F.col("dur"))
     w = Window.partitionBy("trace_id", "startup_id").orderBy("launch_seq")
-    st = st.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    st = materialize(st.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r"))
+    # Slices of a thread depend on its own events only, so those of other threads are not built again.
     tracks = st.select("trace_id", "pid", "tid").distinct()
-    flat = flatten_slices(close_open(slices.join(tracks, ["trace_id", "pid", "tid"], "left_semi"), bounds),
+    own = build_slices(ev.join(tracks, ["trace_id", "pid", "tid"], "left_semi"), deduplicated=True)[0]
+    slices = materialize(own.drop("cat", "args"))
+    flat = flatten_slices(close_open(slices, bounds),
                           bounds.select("trace_id", F.col("start_ts").alias("start"), F.col("end_ts").alias("end_w")))
-    flat = flat.withColumn("end", F.col("ts") + F.col("dur")).join(
-        slices.select("trace_id", "slice_seq", F.col("name").alias("owner_name")), ["trace_id", "slice_seq"], "left")
     win = st.select("trace_id", "pid", "tid", "startup_id", "launch_seq", F.col("ts").alias("s_ts"),
                     F.col("end").alias("s_end"))
-    pieces = interval_join(win, flat.select("trace_id", "pid", "tid", "ts", "end", "slice_seq", "owner_name"),
-                           ["trace_id", "pid", "tid"], left_span=("s_ts", "s_end"))
-    pieces = pieces.select("trace_id", "tid", "startup_id", "launch_seq", "slice_seq", "owner_name",
-                           F.col("ov_ts").alias("ts"), F.col("ov_end").alias("end"))
+    pieces = interval_join(win, flat.withColumn("end", F.col("ts") + F.col("dur")).select(
+        "trace_id", "pid", "tid", "ts", "end", "slice_seq"), ["trace_id", "pid", "tid"], left_span=("s_ts", "s_end"))
+    owners = slices.select("trace_id", "slice_seq", F.col("name").alias("owner_name"))
+    pieces = materialize(pieces.select("trace_id", "tid", "startup_id", "launch_seq", "slice_seq", F.col("ov_ts").alias("ts"),
+                                       F.col("ov_end").alias("end")).join(owners, ["trace_id", "slice_seq"], "left"))
     by_slice = pieces.filter(F.col("slice_seq").isNotNull() & (F.col("slice_seq") != F.col("launch_seq")))
     rest = pieces.filter(F.col("slice_seq").isNull() | (F.col("slice_seq") == F.col("launch_seq")))
     states = close_open(thread_states(c.sched_events), bounds).select("trace_id", "tid", "ts", "end", "state", "cpu")

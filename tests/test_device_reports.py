@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from spantrail.functions.text import normalize_name
+from spantrail.plans import async_flows, critical
 from spantrail.plans.async_flows import app_startups
 from spantrail.plans.bounds import close_open, trace_bounds
 from spantrail.plans.counters import downsample_counters
@@ -18,7 +19,7 @@ from spantrail.plans.processes import process_metadata
 from spantrail.plans.sched import thread_states
 from spantrail.plans.slice_reports import gc_events
 from spantrail.plans.slices import build_slices
-from spantrail.sources.corpus import Corpus
+from spantrail.sources.corpus import SCHEMAS, Corpus
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +160,24 @@ def test_downsampling_looks_back_only_without_a_sample_at_the_start(spark):
     counters = samples.selectExpr("*", "cast(null as int) as cpu", "cast(null as long) as pid")
     windows = spark.createDataFrame([(1, 5, 9)], "trace_id long, start long, end long")
     assert {(r.name, r.min_value, r.last_value) for r in downsample_counters(counters, windows).collect()} == {("a", 5.0, 5.0), ("b", 1.0, 6.0)}
+
+
+def test_startup_breakdown_builds_only_slices_of_launching_threads_again(spark, scratch_dir, monkeypatch):
+    rows = {"trace_events": [(1, 1, "X", 0, 100, 1, 1, "launching: app"), (1, 2, "X", 20, 20, 1, 1, "work"), (1, 3, "X", 0, 50, 1, 2, "other")]}
+    folder = os.path.join(scratch_dir, "one-launch")
+    for table in ("trace_events", "sched_events", "counter_samples"):
+        given = spark.createDataFrame(rows.get(table, []), "trace_id long, seq long, ph string, ts long, dur long, pid long, tid long, name string")
+        columns = [c.split() for c in SCHEMAS[table].split(", ")]
+        given.selectExpr(*[f"cast({c if c in given.columns else 'null'} as {kind}) as {c}" for c, kind in columns]).write.parquet(
+            os.path.join(folder, f"{table}.parquet"))
+    threads = []
+
+    def built(events, **how):
+        threads.append({r.tid for r in events.select("tid").distinct().collect()})
+        return build_slices(events, **how)
+
+    for module in (critical, async_flows):
+        monkeypatch.setattr(module, "build_slices", built)
+    got = {(r.ts, r.dur, r.reason) for r in app_startup_breakdown(spark, folder).collect()}
+    assert got == {(0, 20, "unknown"), (20, 20, "slice:work"), (40, 60, "unknown")}
+    assert threads == [{1, 2}, {1}]
