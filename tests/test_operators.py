@@ -248,3 +248,18 @@ def test_partitions_for_windows_grow_with_the_input(spark, scratch_dir, monkeypa
     spread = intervals.spread_by_keys(df, ["k"])
     assert spread.rdd.getNumPartitions() == -(-intervals.input_bytes(df) // 20_000) > 20
     assert spread.groupBy("k").count().filter("count = 40").count() == 500
+
+
+def test_tasks_of_interval_joins_grow_with_the_input(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/joined-spans"
+    spark.range(2000).selectExpr("id % 10 k", "id", "id * 1000000000 ts", "id * 1000000000 + 5 end").write.parquet(path)
+    df = spark.read.parquet(path)
+    monkeypatch.setattr(intervals, "INPUT_BYTES_PER_TASK", -(-intervals.input_bytes(df) // 10))
+    other = df.select("k", F.col("id").alias("v"), "ts", "end")
+    joined = interval_join(df, other, ["k"])
+    assert joined.count() == 2000
+    assert joined.rdd.getNumPartitions() == 20
+    # Both sides read the same files, which count once after the join.
+    pieces = span_left_join(df, other, ["k"], "id", "v")
+    assert pieces.count() == 2000
+    assert pieces.rdd.getNumPartitions() == 10
