@@ -4,7 +4,8 @@ import os
 
 import pandas as pd
 
-from spantrail.plans.sched import thread_states
+from spantrail.operators import intervals
+from spantrail.plans.sched import sched_runs, thread_states
 from spantrail.sources.corpus import read_table
 
 
@@ -73,3 +74,14 @@ def test_run_time_by_end_state(spark):
     bounds = spark.createDataFrame([(1, 0, 90)], "trace_id long, start_ts long, end_ts long")
     found = {r.end_state: (r.n_runs, r.run_time, r.share) for r in time_by_end_state(runs, bounds).collect()}
     assert found == {"S": (2, 40, 0.5), None: (1, 40, 0.5)}
+
+
+def test_tasks_for_cpu_runs_grow_with_the_input(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/sched_events.parquet"
+    spark.range(2000).selectExpr("1L trace_id", "id ts", "int(id % 50) cpu", "'sched_switch' event", "id % 7 prev_pid",
+                                 "(id + 50) % 7 next_pid").write.parquet(path)
+    events = read_table(spark, scratch_dir, "sched_events")
+    monkeypatch.setattr(intervals, "INPUT_BYTES_PER_TASK", -(-intervals.input_bytes(events) // 10))
+    runs = sched_runs(events)
+    assert runs.rdd.getNumPartitions() == 10
+    assert runs.filter("dur = 50").count() == 1950
